@@ -221,3 +221,35 @@ def with_profile(df: DataFrame, profile: str, hash_size: int) -> DataFrame:
     """Stamp a hash table with its profile and size, so tables of different
     kinds are never compared by mistake."""
     return df.withColumn("profile", F.lit(profile)).withColumn("hash_size", F.lit(hash_size).cast("int"))
+
+
+def hash_with_content(
+    df: DataFrame,
+    keys: Sequence[str] = ("picture_id",),
+    profile: str = "precise",
+    hash_size: int = im.DEFAULT_HASH_SIZE,
+    max_side: int = im.DEFAULT_MAX_SIDE,
+    image: str = "image",
+) -> DataFrame:
+    """Hash plus a SHA-256 digest of the RGB content (height, width and pixels),
+    so byte-identical pictures can be grouped without shuffling pixels.
+
+    Returns ``keys..., hash_hex, content, error``; ``content`` is the 32-byte digest.
+    """
+    import hashlib
+
+    _check_profile(profile)
+    std = image_input(df, keys, image)
+    out = T.StructType([
+        T.StructField("hash_hex", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+        T.StructField("error", T.StringType()),
+    ])
+
+    def per_image(rgb):
+        bits = im.hash_bits(rgb, profile, hash_size, max_side)
+        digest = hashlib.sha256(b"%d:%d:" % rgb.shape[:2])
+        digest.update(np.ascontiguousarray(rgb).tobytes())
+        return [(im.bits_to_hex(bits), digest.digest(), None)]
+
+    return map_pixels(std, keys, out, per_image, lambda reason: [(None, None, reason)])
