@@ -148,8 +148,8 @@ def parse_stored_hash(value: str | Column, hash_size: str | Column) -> tuple[Col
     text_ok = bitstr.rlike("^[01]+$") & (F.length(bitstr) == nbits)
     hex_ok = trimmed.rlike("^[0-9a-fA-F]+$") & (F.length(trimmed) == ndig)
     pad = ndig * 4 - nbits
-    lead = F.conv(trimmed.substr(1, F.lit(1)), 16, 10).cast("int")
-    pad_ok = F.when(pad == 0, F.lit(True)).otherwise(F.shiftright(lead, 4 - pad) == 0)
+    lead = F.conv(trimmed.substr(F.lit(1), F.lit(1)), 16, 10).cast("int")
+    pad_ok = F.when(pad == 0, F.lit(True)).otherwise(lead < F.pow(F.lit(2), F.lit(4) - pad))
     error = (
         F.when(v.isNull(), F.lit("null_value"))
         .when(k.isNull() | (k < 1), F.lit("bad_size"))

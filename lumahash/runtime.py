@@ -85,3 +85,14 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Ship the package; every public job calls this before planning."""
     ship_package(spark)
     return spark
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to a new Parquet table under the checkpoint root and
+    return it read back.  Used where a result is reused several times (the
+    hash stage is costly) or to cut the lineage of an iterative job, so a lost
+    executor recomputes from this table rather than from the start."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

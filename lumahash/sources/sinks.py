@@ -30,6 +30,14 @@ def semi_join_keys(big: DataFrame, keys: DataFrame, on: str | list[str],
     return big.join(distinct, cols, "left_semi")
 
 
+def join_keyed(big: DataFrame, keyed: DataFrame, on: str | list[str],
+               max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Inner join of ``big`` with a keyed table (one row per key), broadcasting
+    the keyed side when its checked row count allows, so ``big`` stays put."""
+    n = keyed.count()
+    return big.join(F.broadcast(keyed) if n <= max_broadcast else keyed, on)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """CSV with a header, RFC 4180 quoting (quotes doubled), no index column."""
     out = df.coalesce(1) if single_file else df
@@ -72,3 +80,43 @@ def _move(spark: SparkSession, src: str, dst: str) -> None:
         fs.rename(src_path, dst_path)
     else:
         fs.mkdirs(dst_path)
+
+
+def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
+                 order: list[str], buckets: int = 16, combine=None) -> DataFrame:
+    """Upsert ``updates`` into the table at ``path`` by ``keys``.
+
+    The table is stored in ``buckets`` hash partitions of its key.  Only the
+    buckets that the updates touch are read, merged and rewritten (dynamic
+    partition overwrite, committed atomically), so untouched rows are kept
+    as they are.  For each key the row with the greatest ``order`` columns
+    wins, so a replayed or late update never replaces a newer row.
+    ``combine``, if given, maps the merged group's rows to extra aggregate
+    columns (for example a running count).  Returns the table read back.
+    """
+    staged = updates.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    touched = [r[0] for r in staged.select("bucket").distinct().collect()]  # at most `buckets` values
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jvm_path) and touched:
+        current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
+        merged_in = current.unionByName(staged.select(*current.columns))
+    else:
+        merged_in = staged
+    value_cols = [c for c in merged_in.columns if c not in keys and c != "bucket"]
+    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias("_v_" + c) for c in value_cols]))
+    aggs = [best.alias("_best")] + (combine() if combine else [])
+    merged = merged_in.groupBy(*keys, "bucket").agg(*aggs)
+    extra = [a for a in merged.columns if a not in keys and a not in ("bucket", "_best")]
+    result = merged.select(*keys, *[F.col("_best._v_" + c).alias(c) for c in value_cols if c not in extra],
+                           *extra, "bucket")
+    tmp = scratch_for(spark, path)
+    result.write.mode("overwrite").parquet(tmp)
+    write_overwrite_partitions(spark.read.parquet(tmp), path, "bucket")
+    return spark.read.parquet(path)
+
+
+def scratch_for(spark: SparkSession, path: str) -> str:
+    import uuid
+
+    return path.rstrip("/") + "__merge_" + uuid.uuid4().hex[:12]
