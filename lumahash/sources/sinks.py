@@ -96,9 +96,7 @@ def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[
     """
     staged = updates.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
     touched = [r[0] for r in staged.select("bucket").distinct().collect()]  # at most `buckets` values
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jvm_path) and touched:
+    if path_exists(spark, path) and touched:
         current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
         merged_in = current.unionByName(staged.select(*current.columns))
     else:
@@ -120,3 +118,16 @@ def scratch_for(spark: SparkSession, path: str) -> str:
     import uuid
 
     return path.rstrip("/") + "__merge_" + uuid.uuid4().hex[:12]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path))
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one with ``schema`` when
+    nothing has been written there yet."""
+    if path_exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
