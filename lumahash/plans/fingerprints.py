@@ -39,14 +39,15 @@ def hash_pictures(spark: SparkSession, data_dir: str, out_path: str | None = Non
 
     Writes the fingerprint table partitioned by album, with profile and size
     on every row, and returns it as read back.  Pixels never reach a shuffle:
-    the hash stage runs right after the scan and the partitioned write sorts
-    only keys and hashes.
+    the hash stage runs right after the scan, and only keys and hashes are
+    rebalanced by album before the write, so each album is written by few
+    tasks (few files) while adaptive execution splits an oversized album.
     """
     prepare(spark)
     pics = read_table(spark, data_dir, "pictures")
     table = fingerprint_pictures(pics)
     out_path = out_path or scratch_path(spark, "fingerprints")
-    (table.select(*FINGERPRINT_COLUMNS, "album_id")
+    (table.select(*FINGERPRINT_COLUMNS, "album_id").hint("rebalance", "album_id")
      .write.mode("overwrite").partitionBy("album_id").parquet(out_path))
     return spark.read.parquet(out_path).select(*FINGERPRINT_COLUMNS)
 
