@@ -74,22 +74,28 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return "%s/batch=%d" % (root, batch_id)
 
 
-def _events(spark: SparkSession, data_dir: str, source: str | None) -> DataFrame:
+def _events(spark: SparkSession, data_dir: str, source: str | None, max_files: int | None = None) -> DataFrame:
+    """The change feed as a stream: the table in ``data_dir``, or a folder of
+    feed files given as ``source`` (read ``max_files`` files per micro-batch)."""
     if source is not None:
-        return spark.readStream.schema(SCHEMAS["file_events"]).parquet(source)
-    return read_stream(spark, data_dir, "file_events")
+        reader = spark.readStream.schema(SCHEMAS["file_events"])
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        return reader.parquet(source)
+    return read_stream(spark, data_dir, "file_events", max_files)
 
 
 # --------------------------------------------------------------------------- deduplicated feed
 
 
 def dedupe_file_events(spark: SparkSession, data_dir: str, root: str | None = None,
-                       trigger: str = "available", source: str | None = None) -> DataFrame:
+                       trigger: str = "available", source: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
     """Each event once, with the number of delivered copies.  Copies are
     counted in state kept for four days of event time, then dropped."""
     prepare(spark)
     root = _paths(spark, "dedupe_events", root)
-    events = _events(spark, data_dir, source).withColumn("event_ts", utc_instant("event_time"))
+    events = _events(spark, data_dir, source, max_files).withColumn("event_ts", utc_instant("event_time"))
     cols = ["path", "picture_id", "action", "event_time", "arrival_time", "size_bytes"]
     counted = (events.withWatermark("event_ts", LATENESS)
                .groupBy("event_id", "event_ts")
@@ -117,7 +123,8 @@ def dedupe_file_events(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def events_per_hour(spark: SparkSession, data_dir: str, root: str | None = None,
-                    trigger: str = "available", source: str | None = None) -> DataFrame:
+                    trigger: str = "available", source: str | None = None,
+                    max_files: int | None = None) -> DataFrame:
     """Distinct events and paths per hour of event time and action.
 
     Duplicates are dropped in state bounded by a four-day watermark.  Each
@@ -125,7 +132,7 @@ def events_per_hour(spark: SparkSession, data_dir: str, root: str | None = None,
     the hour windows it touched, so late events update their window's row."""
     prepare(spark)
     root = _paths(spark, "events_per_hour", root)
-    events = (_events(spark, data_dir, source).withColumn("event_ts", utc_instant("event_time"))
+    events = (_events(spark, data_dir, source, max_files).withColumn("event_ts", utc_instant("event_time"))
               .withWatermark("event_ts", LATENESS).dropDuplicatesWithinWatermark(["event_id"]))
     hour = F.window("event_ts", "1 hour")
 
@@ -168,7 +175,8 @@ def _hash_ids(spark: SparkSession, data_dir: str, ids: DataFrame) -> DataFrame:
 
 
 def incremental_fingerprints(spark: SparkSession, data_dir: str, root: str | None = None,
-                             trigger: str = "available", source: str | None = None) -> DataFrame:
+                             trigger: str = "available", source: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
     """Keep a fingerprint table keyed by path in step with the change feed.
 
     Each micro-batch takes the last event per path, hashes the pictures it
@@ -177,7 +185,7 @@ def incremental_fingerprints(spark: SparkSession, data_dir: str, root: str | Non
     prepare(spark)
     root = _paths(spark, "incremental_fingerprints", root)
     table = root + "/table"
-    events = (_events(spark, data_dir, source).withColumn("event_ts", utc_instant("event_time"))
+    events = (_events(spark, data_dir, source, max_files).withColumn("event_ts", utc_instant("event_time"))
               .withWatermark("event_ts", LATENESS).dropDuplicatesWithinWatermark(["event_id"]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -210,13 +218,19 @@ STREAM_FINGERPRINT_COLUMNS = ("picture_id", "origin", "hash_hex", "profile", "ha
 
 
 def stream_hash_pictures(spark: SparkSession, data_dir: str, root: str | None = None,
-                         trigger: str = "available", max_files: int | None = None) -> DataFrame:
+                         trigger: str = "available", max_files: int | None = None,
+                         source: str | None = None) -> DataFrame:
     """Fingerprint new rows of the ingest log as they arrive and append them
     to a fingerprint table through the file sink (exactly once per row, also
     across stops and restarts)."""
     prepare(spark)
     root = _paths(spark, "stream_fingerprints", root)
-    pics = read_stream(spark, data_dir, "pictures", max_files).select(
+    if source is not None:
+        reader = spark.readStream.schema(SCHEMAS["pictures"])
+        stream = (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(source)
+    else:
+        stream = read_stream(spark, data_dir, "pictures", max_files)
+    pics = stream.select(
         "picture_id", F.col("image.origin").alias("origin"), "image")
     hashed = hashing.with_profile(hashing.hash_images(pics, keys=("picture_id", "origin"), with_words=False),
                                   "precise", 16).select(*STREAM_FINGERPRINT_COLUMNS)
@@ -233,7 +247,7 @@ def stream_hash_pictures(spark: SparkSession, data_dir: str, root: str | None =
 
 def stream_near_duplicate_alerts(spark: SparkSession, data_dir: str, root: str | None = None,
                                  trigger: str = "available", t: int = NEAR_T,
-                                 source: str | None = None) -> DataFrame:
+                                 source: str | None = None, max_files: int | None = None) -> DataFrame:
     """For each created or modified file version, count earlier versions (by
     event time) at other paths whose precise hash is within t bits.
 
@@ -243,7 +257,7 @@ def stream_near_duplicate_alerts(spark: SparkSession, data_dir: str, root: str |
     late arrivals still count where they belong in event time."""
     prepare(spark)
     root = _paths(spark, "near_duplicate_alerts", root)
-    events = (_events(spark, data_dir, source).withColumn("event_ts", utc_instant("event_time"))
+    events = (_events(spark, data_dir, source, max_files).withColumn("event_ts", utc_instant("event_time"))
               .withWatermark("event_ts", LATENESS).dropDuplicatesWithinWatermark(["event_id"]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
