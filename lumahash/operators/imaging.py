@@ -324,3 +324,34 @@ def hash_bits_by_size(rgb: np.ndarray, sizes, profile: str = "precise",
     kmax = max(sizes)
     coeffs = dct(profile_grid(rgb, profile, max_side), kmax)
     return {k: median_bits(coeffs[:k, :k]) for k in sizes}
+
+
+# --------------------------------------------------------------------------- comparison hashes
+
+
+def block_means(plane: np.ndarray, rows: int, cols: int) -> np.ndarray:
+    """Means of a rows x cols grid of blocks: block (i, j) covers source rows
+    [i*H div rows, (i+1)*H div rows) and columns likewise, at least one each."""
+    h, w = plane.shape
+    r0 = (np.arange(rows, dtype=np.int64) * h) // rows
+    r1 = np.maximum(((np.arange(rows, dtype=np.int64) + 1) * h) // rows, r0 + 1)
+    c0 = (np.arange(cols, dtype=np.int64) * w) // cols
+    c1 = np.maximum(((np.arange(cols, dtype=np.int64) + 1) * w) // cols, c0 + 1)
+    sat = _summed_area(plane.astype(np.float64))
+    s = sat[np.ix_(r1, c1)] - sat[np.ix_(r0, c1)] - sat[np.ix_(r1, c0)] + sat[np.ix_(r0, c0)]
+    return s / np.outer(r1 - r0, c1 - c0)
+
+
+def average_hash_bits(rgb: np.ndarray, n: int = 16) -> np.ndarray:
+    """Average hash: n x n block means of the luminance, 1 where above their mean."""
+    m = block_means(luma(rgb), n, n)
+    return (m > m.mean()).astype(np.uint8).ravel()
+
+
+def difference_hash_bits(rgb: np.ndarray, n: int = 16) -> np.ndarray:
+    """Difference hash: n x (n+1) block means, 1 where a block is brighter than its right neighbour."""
+    m = block_means(luma(rgb), n, n + 1)
+    return (m[:, :-1] > m[:, 1:]).astype(np.uint8).ravel()
+
+
+COMPARISON_HASHES = {"average": average_hash_bits, "difference": difference_hash_bits}

@@ -58,8 +58,12 @@ def accuracy_table(pairs: DataFrame, max_threshold: int = MAX_THRESHOLD) -> Data
 
     Works from the distance histogram (at most 2 x 2 x 257 rows), so the cost
     does not depend on the number of pairs beyond one aggregation."""
-    hist = distance_histogram(pairs)
-    spark = pairs.sparkSession
+    return accuracy_from_histogram(distance_histogram(pairs), PROFILES, max_threshold)
+
+
+def accuracy_from_histogram(hist: DataFrame, profiles=PROFILES, max_threshold: int = MAX_THRESHOLD) -> DataFrame:
+    """The accuracy table from ``profile, same, distance, n_pairs`` counts."""
+    spark = hist.sparkSession
     # A pair at distance d is predicted 'same' for every threshold t >= d.
     cum = (hist.where(F.col("distance") <= max_threshold)
            .select("profile", "same", "n_pairs",
@@ -71,7 +75,7 @@ def accuracy_table(pairs: DataFrame, max_threshold: int = MAX_THRESHOLD) -> Data
         F.sum(F.when(F.col("same") == 1, F.col("n_pairs"))).alias("n_same"),
         F.sum(F.when(F.col("same") == 0, F.col("n_pairs"))).alias("n_diff"))
     grid = (spark.range(1)
-            .select(F.explode(F.array(*[F.lit(p) for p in PROFILES])).alias("profile"))
+            .select(F.explode(F.array(*[F.lit(p) for p in profiles])).alias("profile"))
             .select("profile", F.explode(F.sequence(F.lit(0), F.lit(max_threshold))).alias("threshold")))
     zero = F.lit(0).cast("long")
     return (grid.join(F.broadcast(totals), "profile", "left").join(F.broadcast(cum), ["profile", "threshold"], "left")
@@ -105,3 +109,21 @@ def label_conflicts(labels: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("same") == 0, 1)).alias("n_different"),
                  F.countDistinct("labeller").alias("n_labellers"))
             .where((F.col("n_same") > 0) & (F.col("n_different") > 0)))
+
+
+def roc_auc_from_histogram(hist: DataFrame) -> DataFrame:
+    """ROC AUC of the score -distance per profile: the chance that a same pair
+    is closer than a different pair, ties counting one half."""
+    from pyspark.sql import Window
+
+    pos = F.when(F.col("same") == 1, F.col("n_pairs")).otherwise(0)
+    neg = F.when(F.col("same") == 0, F.col("n_pairs")).otherwise(0)
+    by_d = hist.groupBy("profile", "distance").agg(F.sum(pos).alias("p"), F.sum(neg).alias("n"))
+    farther = Window.partitionBy("profile").orderBy(F.col("distance").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    scored = by_d.withColumn("n_farther", F.coalesce(F.sum("n").over(farther), F.lit(0)))
+    return (scored.groupBy("profile")
+            .agg(F.sum(F.col("p") * (F.col("n_farther") + 0.5 * F.col("n"))).alias("wins"),
+                 F.sum("p").alias("P"), F.sum("n").alias("N"))
+            .select("profile", F.when((F.col("P") > 0) & (F.col("N") > 0),
+                                      F.col("wins") / (F.col("P") * F.col("N"))).alias("auc")))

@@ -97,3 +97,32 @@ def pair_match_classifier(spark: SparkSession, data_dir: str, model_path: str |
     model.write().overwrite().save(path)
     scored = model.transform(pairs.where(F.col("held_out")))
     return scored.select("a_id", "b_id", vector_to_array("probability")[1].alias("p_same"))
+
+
+ALGORITHMS = ("precise", "fast", "average", "difference")
+
+
+def compare_hash_algorithms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of four 256-bit image hashes on the labelled pairs: the precise
+    and fast perceptual hashes against an average hash and a difference hash
+    computed from the same pixels.  Per algorithm: pairs used, ROC AUC of
+    -distance, and the F1-best threshold with its precision and recall."""
+    prepare(spark)
+    pics = read_table(spark, data_dir, "pictures").select("picture_id", "image")
+    hashed = materialize(hashing.hash_algorithms(pics).where(F.col("error").isNull()).drop("error"),
+                         "algorithm_hashes")
+    latest = L.latest_labels(read_table(spark, data_dir, "pair_labels"))
+    left = hashed.select(F.col("picture_id").alias("a_id"), *[F.col(a).alias("l_" + a) for a in ALGORITHMS])
+    right = hashed.select(F.col("picture_id").alias("b_id"), *[F.col(a).alias("r_" + a) for a in ALGORITHMS])
+    pairs = latest.join(left, "a_id").join(right, "b_id")
+    long = pairs.select("same", F.explode(F.array(*[
+        F.struct(F.lit(a).alias("profile"), H.hex_distance("l_" + a, "r_" + a).alias("distance"))
+        for a in ALGORITHMS])).alias("d")).select("d.profile", "same", "d.distance")
+    hist = materialize(long.groupBy("profile", "same", "distance").agg(F.count(F.lit(1)).alias("n_pairs")),
+                       "algorithm_histogram")
+    best = L.best_thresholds(L.accuracy_from_histogram(hist, ALGORITHMS, 256))
+    auc = L.roc_auc_from_histogram(hist)
+    return (best.join(auc, "profile", "left")
+            .select(F.col("profile").alias("algorithm"), "n_pairs", "auc",
+                    F.col("threshold").alias("best_threshold"), F.col("f1").alias("best_f1"),
+                    "precision", "recall"))
