@@ -35,21 +35,45 @@ def band_layout(nbands: int, nbits: int = HASH_BITS) -> list[tuple[int, int]]:
     return layout
 
 
+def _word_bits(words: Column, start: int, width: int) -> Column:
+    """Unsigned value of positions start .. start+width-1 of a hash held as
+    big-endian 64-bit words (width <= 63; may span two words)."""
+    i, off = divmod(start, 64)
+    if off + width <= 64:
+        shifted = F.shiftrightunsigned(words[i], 64 - off - width)
+        return shifted.bitwiseAND(F.lit((1 << width) - 1).cast("bigint"))
+    head = 64 - off
+    tail = width - head
+    high = F.shiftleft(words[i].bitwiseAND(F.lit((1 << head) - 1).cast("bigint")), tail)
+    return high.bitwiseOR(F.shiftrightunsigned(words[i + 1], 64 - tail))
+
+
+def band_values_of_words(words: str | Column, nbands: int, nbits: int = HASH_BITS) -> Column:
+    """array<bigint> of band values from the hash's 64-bit words (whole-word
+    hashes, nbits a multiple of 64), band b at index b."""
+    w = F.col(words) if isinstance(words, str) else words
+    return F.array(*[_word_bits(w, s, width) for s, width in band_layout(nbands, nbits)])
+
+
 def band_values(hex_col: str | Column, nbands: int, nbits: int = HASH_BITS) -> Column:
-    """array<bigint> of the band values of a hex hash, band b at index b.
-    Bands of whole hex digits are read straight from the hex text."""
+    """array<bigint> of the band values of a hex hash, band b at index b."""
     h = F.col(hex_col) if isinstance(hex_col, str) else hex_col
-    layout = band_layout(nbands, nbits)
-    if all(s % 4 == 0 and w % 4 == 0 and w <= 60 for s, w in layout):
-        return F.array(*[F.conv(h.substr(s // 4 + 1, w // 4), 16, 10).cast("bigint") for s, w in layout])
-    bits = H.hex_to_bitstring(h, nbits)
-    return F.array(*[F.conv(bits.substr(s + 1, w), 2, 10).cast("bigint") for s, w in layout])
+    return band_values_of_words(H.hex_to_words(h), nbands, nbits)
 
 
 def _first_common_band(left: Column, right: Column) -> Column:
     return F.array_position(F.zip_with(left, right, lambda x, y: x == y), F.lit(True)).cast("int") - 1
 
 
+def banded_hashes(distinct_hashes: DataFrame, nbands: int, hex_col: str = "hash_hex") -> DataFrame:
+    """``h, words, vals``: each distinct hash with its 64-bit words and band
+    values, computed once and written, so the join and the distance test read
+    them instead of re-deriving them per band or per candidate."""
+    words = distinct_hashes.select(F.col(hex_col).alias("h")).select("h", H.hex_to_words("h").alias("words"))
+    return materialize(words.select("h", "words", band_values_of_words("words", nbands).alias("vals")),
+                       "banded_hashes")
+
+
 def hash_pairs_within(distinct_hashes: DataFrame, t: int, nbands: int | None = None,
                       hex_col: str = "hash_hex") -> DataFrame:
     """Pairs of different hashes within t bits: ``h1 < h2, distance``.
@@ -58,14 +82,15 @@ def hash_pairs_within(distinct_hashes: DataFrame, t: int, nbands: int | None = N
     make a faster search that can miss pairs but never returns a false one.
     """
     nbands = nbands or t + 1
-    banded = (distinct_hashes.select(F.col(hex_col).alias("h"))
-              .withColumn("vals", band_values("h", nbands))
-              .select("h", "vals", F.posexplode("vals").alias("band", "band_value")))
-    left = banded.select(F.col("h").alias("h1"), F.col("vals").alias("v1"), "band", "band_value")
-    right = banded.select(F.col("h").alias("h2"), F.col("vals").alias("v2"), "band", "band_value")
+    banded = banded_hashes(distinct_hashes, nbands, hex_col).select(
+        "h", "words", "vals", F.posexplode("vals").alias("band", "band_value"))
+    left = banded.select(F.col("h").alias("h1"), F.col("words").alias("w1"), F.col("vals").alias("v1"),
+                         "band", "band_value")
+    right = banded.select(F.col("h").alias("h2"), F.col("words").alias("w2"), F.col("vals").alias("v2"),
+                          "band", "band_value")
     cand = left.join(right, ["band", "band_value"]).where(F.col("h1") < F.col("h2"))
     cand = cand.where(_first_common_band(F.col("v1"), F.col("v2")) == F.col("band"))
-    return (cand.select("h1", "h2", H.hex_distance("h1", "h2").alias("distance"))
+    return (cand.select("h1", "h2", H.words_distance("w1", "w2").alias("distance"))
             .where(F.col("distance") <= t))
 
 
@@ -94,9 +119,9 @@ def search_within(queries: DataFrame, corpus: DataFrame, t: int, keys: list[str]
     nbands = t + 1
 
     def banded(df, idc, vals):
-        return (df.select(*keys, F.col(idc), F.col(hex_col).alias("h_" + vals))
-                .withColumn(vals, band_values("h_" + vals, nbands))
-                .select(*keys, idc, "h_" + vals, vals, F.posexplode(vals).alias("band", "band_value")))
+        prepared = materialize(df.select(*keys, F.col(idc), F.col(hex_col).alias("h_" + vals))
+                               .withColumn(vals, band_values("h_" + vals, nbands)), "search_bands")
+        return prepared.select(*keys, idc, "h_" + vals, vals, F.posexplode(vals).alias("band", "band_value"))
 
     q = banded(queries, query_id, "vq")
     c = banded(corpus, corpus_id, "vc")
@@ -129,15 +154,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "pictur
                          .withColumn("label", F.col("id")), "cc_labels")
     for _ in range(max_rounds):
         pushed = und.join(labels, und["u"] == labels["id"]).select(F.col("v").alias("id"), "label")
-        merged = labels.unionByName(pushed).groupBy("id").agg(F.min("label").alias("label"))
+        merged = labels.select("id", "label").unionByName(pushed).groupBy("id").agg(F.min("label").alias("label"))
         hop = merged.select(F.col("id").alias("lid"), F.col("label").alias("label2"))
+        old = labels.select(F.col("id").alias("oid"), F.col("label").alias("old"))
         jumped = (merged.join(hop, merged["label"] == hop["lid"], "left")
-                  .select("id", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        new_labels = materialize(jumped, "cc_labels")
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
+                  .select("id", F.least("label", F.coalesce("label2", "label")).alias("label"))
+                  .join(old, F.col("id") == F.col("oid"))
+                  .select("id", "label", (F.col("label") != F.col("old")).alias("changed")))
+        labels = materialize(jumped, "cc_labels")
+        if labels.where("changed").limit(1).count() == 0:
             break
     else:
         raise RuntimeError("connected components did not converge in %d rounds" % max_rounds)
