@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumahash.functions import hashes as H
+from lumahash.operators.skew import salted_join
 from lumahash.runtime import materialize
 
 HASH_BITS = 256
@@ -88,7 +89,7 @@ def hash_pairs_within(distinct_hashes: DataFrame, t: int, nbands: int | None = N
                          "band", "band_value")
     right = banded.select(F.col("h").alias("h2"), F.col("words").alias("w2"), F.col("vals").alias("v2"),
                           "band", "band_value")
-    cand = left.join(right, ["band", "band_value"]).where(F.col("h1") < F.col("h2"))
+    cand = salted_join(left, right, ["band", "band_value"], salt_by="h1").where(F.col("h1") < F.col("h2"))
     cand = cand.where(_first_common_band(F.col("v1"), F.col("v2")) == F.col("band"))
     return (cand.select("h1", "h2", H.words_distance("w1", "w2").alias("distance"))
             .where(F.col("distance") <= t))
@@ -103,9 +104,11 @@ def near_duplicate_pairs(hashes: DataFrame, t: int = 8, nbands: int | None = Non
     close = hash_pairs_within(distinct, t, nbands)
     a = hashes.select(F.col("id").alias("id1"), F.col("h").alias("h1"))
     b = hashes.select(F.col("id").alias("id2"), F.col("h").alias("h2"))
-    across = (close.join(a, "h1").join(b, "h2")
+    # Hashes shared by many rows are split across tasks on the id side.
+    half = salted_join(a, close, ["h1"], salt_by="id1")
+    across = (salted_join(b, half, ["h2"], salt_by="id2")
               .select(F.least("id1", "id2").alias("a_id"), F.greatest("id1", "id2").alias("b_id"), "distance"))
-    same = (a.join(b, F.col("h1") == F.col("h2"))
+    same = (salted_join(a.withColumnRenamed("h1", "h"), b.withColumnRenamed("h2", "h"), ["h"], salt_by="id1")
             .where(F.col("id1") < F.col("id2"))
             .select(F.col("id1").alias("a_id"), F.col("id2").alias("b_id"), F.lit(0).alias("distance")))
     return across.unionByName(same).where(F.col("a_id") != F.col("b_id"))

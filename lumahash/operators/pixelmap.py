@@ -56,6 +56,23 @@ def rgb_input(df: DataFrame, keys: Sequence[str | Column], height: str = "height
     )
 
 
+# Output batches are cut at about this many bytes of values (planes and pixels
+# are several times larger than the hashes the stage usually returns).
+MAX_OUTPUT_BYTES = 32 << 20
+
+
+def _size(v) -> int:
+    if v is None:
+        return 0
+    if isinstance(v, np.ndarray):
+        return int(v.nbytes)
+    if isinstance(v, (bytes, bytearray, str)):
+        return len(v)
+    if isinstance(v, (list, tuple)):
+        return 8 * len(v)
+    return 8
+
+
 PerImage = Callable[[np.ndarray], list[tuple]]
 PerError = Callable[[str], list[tuple]]
 
@@ -100,6 +117,12 @@ def map_pixels(
     value_fields = [arrow_schema.field(i) for i in range(len(key_fields), len(arrow_schema))]
     n_values = len(value_fields)
 
+    def flush(batch, take, values):
+        idx = pa.array(take, type=pa.int64())
+        arrays = [batch.column(k).take(idx) for k in keys]
+        arrays += [_column(values[j], value_fields[j]) for j in range(n_values)]
+        return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
     def run(batches):
         for batch in batches:
             hs = batch.column(_H).to_pylist()
@@ -109,6 +132,7 @@ def map_pixels(
             data = batch.column(_DATA)
             take: list[int] = []
             values: list[list] = [[] for _ in range(n_values)]
+            pending = 0
             for i in range(batch.num_rows):
                 err = errs[i]
                 rows: list[tuple] = []
@@ -124,9 +148,11 @@ def map_pixels(
                     take.append(i)
                     for j in range(n_values):
                         values[j].append(row[j])
-            idx = pa.array(take, type=pa.int64())
-            arrays = [batch.column(k).take(idx) for k in keys]
-            arrays += [_column(values[j], value_fields[j]) for j in range(n_values)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+                        pending += _size(row[j])
+                if pending >= MAX_OUTPUT_BYTES:
+                    yield flush(batch, take, values)
+                    take, values, pending = [], [[] for _ in range(n_values)], 0
+            if take or batch.num_rows == 0:
+                yield flush(batch, take, values)
 
     return std.mapInArrow(run, out_schema)
