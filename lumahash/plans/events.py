@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumahash.functions import hashes as H
+from lumahash.operators.ordering import previous_in_group
 from lumahash.plans.fingerprints import precise_hashes
 from lumahash.runtime import materialize, prepare, scratch_path
 from lumahash.sources import sinks
@@ -70,8 +71,7 @@ def current_file_state(spark: SparkSession, data_dir: str, table_path: str | Non
 def late_event_report(spark: SparkSession, data_dir: str, late_seconds: int = LATE_SECONDS) -> DataFrame:
     """Per event day: events, events later than an hour, and the largest delay."""
     events = distinct_events(read_table(spark, data_dir, "file_events"))
-    delay = (F.unix_micros(F.col("arrival_time").cast("timestamp"))
-             - F.unix_micros(F.col("event_time").cast("timestamp"))) / 1e6
+    delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("arrival_time")) / 1e6
     return (events.select(F.to_date("event_time").alias("day"), delay.alias("delay"))
             .groupBy("day").agg(F.count(F.lit(1)).alias("n_events"),
                                 F.count(F.when(F.col("delay") > late_seconds, 1)).alias("n_late"),
@@ -80,14 +80,14 @@ def late_event_report(spark: SparkSession, data_dir: str, late_seconds: int = LA
 
 def fingerprint_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each rewrite of a path, the bit distance between the new version's
-    precise hash and the previous version's."""
+    precise hash and the previous version's.  Events are ordered per path in
+    day-sized pieces, so a path rewritten constantly (a webcam) is not
+    ordered by one task."""
     prepare(spark)
     events = distinct_events(read_table(spark, data_dir, "file_events")).where(F.col("picture_id").isNotNull())
-    order = Window.partitionBy("path").orderBy("event_time", "event_id")
-    steps = (events.select("event_id", "path", "picture_id", "event_time")
-             .withColumn("prev_picture_id", F.lag("picture_id").over(order))
-             .withColumn("has_prev", F.row_number().over(order) > 1)
-             .where(F.col("has_prev")))
+    steps = previous_in_group(events.select("event_id", "path", "picture_id", "event_time"), "path",
+                              ["event_time", "event_id"], "picture_id", F.to_date("event_time"),
+                              out="prev_picture_id").where(F.col("has_prev"))
     hashes = materialize(precise_hashes(spark, data_dir), "change_hashes")
     cur = hashes.select(F.col("picture_id"), F.col("hash_hex").alias("h_new"))
     prev = hashes.select(F.col("picture_id").alias("prev_picture_id"), F.col("hash_hex").alias("h_old"))

@@ -50,3 +50,25 @@ def test_empty_pairs_give_full_grid(spark):
     df = spark.createDataFrame([], "a_id long, b_id long, same int, precise_distance int, fast_distance int")
     rows = L.accuracy_table(df).collect()
     assert len(rows) == 258 and all(r.tp == 0 and r.precision is None for r in rows)
+
+
+def test_previous_in_group_across_chunks(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from lumahash.operators.ordering import previous_in_group
+
+    rnd = random.Random(9)
+    # Made-up events: one hot key over many days, a few cold keys.
+    rows = [(i, "hot" if i % 3 else "k%d" % (i % 5), rnd.randint(0, 20), i * 7 % 1000) for i in range(600)]
+    df = spark.createDataFrame(rows, "event_id long, path string, day int, picture_id long")
+    got = {r.event_id: (r.prev, r.has_prev) for r in
+           previous_in_group(df, "path", ["day", "event_id"], "picture_id", F.col("day"), out="prev").collect()}
+    expected = {}
+    by_key = {}
+    for r in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        prev = by_key.get(r[1])
+        expected[r[0]] = (prev[3] if prev else None, prev is not None)
+        by_key[r[1]] = r
+    assert got == expected
