@@ -66,6 +66,13 @@ def split_write(df: DataFrame, reason: str, clean_path: str, quarantine_path: st
     spark = df.sparkSession
     _move(spark, root + "/split_status=clean", clean_path)
     _move(spark, root + "/split_status=quarantine", quarantine_path)
+    _delete(spark, root)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this module created earlier in the same call."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
 def _move(spark: SparkSession, src: str, dst: str) -> None:
@@ -111,6 +118,7 @@ def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[
     tmp = scratch_for(spark, path)
     result.write.mode("overwrite").parquet(tmp)
     write_overwrite_partitions(spark.read.parquet(tmp), path, "bucket")
+    _delete(spark, tmp)
     return spark.read.parquet(path)
 
 

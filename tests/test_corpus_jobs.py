@@ -240,3 +240,33 @@ def test_manifest_normalisation_is_nfc(spark, data_dir):
     got = {(r.manifest_id, r.path) for r in files.read_manifest(spark, data_dir).collect()}
     for _, path in got:
         assert path == unicodedata.normalize("NFC", path) and path == path.strip()
+
+
+def test_approximate_jobs_within_stated_error(spark, data_dir):
+    exact = {tuple(r) for r in neardup.near_duplicate_pairs(spark, data_dir).collect()}
+    approx = [tuple(r) for r in neardup.approx_near_duplicate_pairs(spark, data_dir).collect()]
+    assert len(set(approx)) == len(approx) and set(approx) <= exact
+    assert len(approx) >= 0.95 * len(exact)
+    _, hashes = python_hashes(data_dir)
+    pics = {p["picture_id"]: p["album_id"] for p in _rows(data_dir, "pictures")}
+    per_album = defaultdict(set)
+    counts = Counter()
+    for pid, (h, _) in hashes.items():
+        per_album[pics[pid]].add(h)
+        counts[pics[pid]] += 1
+    got = {r.album_id: (r.approx_distinct, r.n_valid) for r in corpus.approx_distinct_hashes(spark, data_dir).collect()}
+    assert set(got) == set(per_album)
+    for album, hs in per_album.items():
+        assert abs(got[album][0] - len(hs)) <= 0.05 * len(hs) and got[album][1] == counts[album]
+
+
+def test_daily_backfill_reruns_replace_only_their_day(spark, data_dir, tmp_path):
+    out = str(tmp_path / "daily")
+    full = sorted(tuple(r) for r in corpus.daily_fingerprint_backfill(spark, data_dir, out_path=out).collect())
+    days = sorted({r[1] for r in full})
+    again = sorted(tuple(r) for r in corpus.daily_fingerprint_backfill(spark, data_dir, days=[days[0]],
+                                                                        out_path=out).collect())
+    assert again == full
+    _, hashes = python_hashes(data_dir)
+    assert {r[0]: r[2] for r in full} == {p["picture_id"]: (hashes[p["picture_id"]][0] if p["picture_id"] in hashes
+                                                           else None) for p in _rows(data_dir, "pictures")}
