@@ -115,25 +115,34 @@ def near_duplicate_pairs(hashes: DataFrame, t: int = 8, nbands: int | None = Non
 
 
 def search_within(queries: DataFrame, corpus: DataFrame, t: int, keys: list[str],
-                  query_id: str, corpus_id: str, hex_col: str = "hash_hex") -> DataFrame:
+                  query_id: str, corpus_id: str, hex_col: str = "hash_hex",
+                  banded: bool = False) -> DataFrame:
     """Rows of ``corpus`` within t bits of each query hash, matched on ``keys``
     (for example the profile) as well: ``query_id, corpus_id, distance``.
-    Exact, by the same t + 1 band join."""
+    Exact, by the same t + 1 band join.  With ``banded=True`` both sides
+    already carry ``words`` and ``vals`` (see :func:`with_bands`)."""
     nbands = t + 1
 
-    def banded(df, idc, vals):
-        prepared = materialize(df.select(*keys, F.col(idc), F.col(hex_col).alias("h_" + vals))
-                               .withColumn(vals, band_values("h_" + vals, nbands)), "search_bands")
-        return prepared.select(*keys, idc, "h_" + vals, vals, F.posexplode(vals).alias("band", "band_value"))
+    def side(df, idc, tag):
+        if not banded:
+            df = materialize(with_bands(df.select(*keys, idc, hex_col), nbands, hex_col), "search_bands")
+        return df.select(*keys, idc, F.col("words").alias("w" + tag), F.col("vals").alias("v" + tag),
+                         F.posexplode("vals").alias("band", "band_value"))
 
-    q = banded(queries, query_id, "vq")
-    c = banded(corpus, corpus_id, "vc")
-    cand = q.join(c, keys + ["band", "band_value"])
+    q = side(queries, query_id, "q")
+    c = side(corpus, corpus_id, "c")
+    cand = salted_join(c, q, keys + ["band", "band_value"], salt_by=corpus_id)
     cand = cand.where(_first_common_band(F.col("vq"), F.col("vc")) == F.col("band"))
-    return (cand.select(query_id, corpus_id, H.hex_distance("h_vq", "h_vc").alias("distance"))
+    return (cand.select(query_id, corpus_id, H.words_distance("wq", "wc").alias("distance"))
             .where(F.col("distance") <= t))
 
 
+def with_bands(df: DataFrame, nbands: int, hex_col: str = "hash_hex") -> DataFrame:
+    """Add ``words`` (64-bit words) and ``vals`` (band values) of a hex hash column."""
+    words = df.withColumn("words", H.hex_to_words(hex_col))
+    return words.withColumn("vals", band_values_of_words("words", nbands))
+
+
 def band_index(hashes: DataFrame, nbands: int = 8, id_col: str = "picture_id",
                hex_col: str = "hash_hex") -> DataFrame:
     """One row per hash and band: ``id, band, band_value`` (unsigned, big-endian)."""

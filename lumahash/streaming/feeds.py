@@ -265,16 +265,16 @@ def stream_near_duplicate_alerts(spark: SparkSession, data_dir: str, root: str |
             .select("event_id", "path", "event_time", "picture_id")
         cand = materialize(cand, "alert_candidates")
         hashed = _hash_ids(spark, data_dir, cand.select("picture_id")).where(F.col("hash_hex").isNotNull())
-        new = cand.join(hashed, "picture_id").withColumn("batch", F.lit(batch_id))
+        new = neardup.with_bands(cand.join(hashed, "picture_id"), t + 1).withColumn("batch", F.lit(batch_id))
         new.write.mode("overwrite").parquet(_batch_dir(root + "/seen", batch_id))
         seen = spark.read.parquet(root + "/seen")
         fresh = seen.where(F.col("batch") == batch_id)
         if fresh.limit(1).count() == 0:
             return
-        q = fresh.select(F.col("event_id").alias("q_id"), "hash_hex")
-        c = seen.select(F.col("event_id").alias("c_id"), "hash_hex")
+        q = fresh.select(F.col("event_id").alias("q_id"), "words", "vals")
+        c = seen.select(F.col("event_id").alias("c_id"), "words", "vals")
         pairs = neardup.search_within(q.withColumn("k", F.lit(0)), c.withColumn("k", F.lit(0)), t, ["k"],
-                                      "q_id", "c_id")
+                                      "q_id", "c_id", banded=True)
         meta = seen.select("event_id", "path", "event_time", "batch")
         mq = meta.select(F.col("event_id").alias("q_id"), F.col("path").alias("q_path"),
                          F.col("event_time").alias("q_time"))

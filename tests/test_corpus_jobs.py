@@ -7,6 +7,7 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -270,3 +271,41 @@ def test_daily_backfill_reruns_replace_only_their_day(spark, data_dir, tmp_path)
     _, hashes = python_hashes(data_dir)
     assert {r[0]: r[2] for r in full} == {p["picture_id"]: (hashes[p["picture_id"]][0] if p["picture_id"] in hashes
                                                            else None) for p in _rows(data_dir, "pictures")}
+
+
+def test_search_reference_hashes_finds_planted_hashes(spark, data_root, tmp_path):
+    import datetime
+
+    import pyarrow as pa
+
+    src = os.path.join(data_root, "sf0.01")
+    pics, hashes = python_hashes(src)
+    os.symlink(os.path.join(src, "pictures.parquet"), tmp_path / "pictures.parquet")
+    rng = np.random.default_rng(4)
+    rows = []
+    for i, pid in enumerate(sorted(hashes)[:12]):
+        for profile, col in (("precise", 0), (None, 1)):
+            bits = np.array(list(format(int(hashes[pid][col], 16), "0256b")), dtype=int)
+            flips = rng.choice(256, size=i, replace=False)
+            bits[flips] ^= 1
+            value = format(int("".join(map(str, bits)), 2), "064x")
+            # Made-up stored rows: upper-case hex, the printed form, and a size-8 row that is ignored.
+            rows.append((len(rows), "/made/up/%d" % i, value.upper() if i % 2 else value, profile, 16))
+    rows.append((len(rows), "/made/up/x", "0" * 16, "precise", 8))
+    t = datetime.datetime(2024, 1, 1)
+    pq.write_table(pa.table({
+        "ref_id": pa.array([r[0] for r in rows], pa.int64()), "image_key": [r[1] for r in rows],
+        "hash_value": [r[2] for r in rows], "profile": [r[3] for r in rows],
+        "hash_size": pa.array([r[4] for r in rows], pa.int32()),
+        "recorded_at": pa.array([t] * len(rows), pa.timestamp("us"))}), tmp_path / "reference_hashes.parquet")
+    got = {tuple(r) for r in reference.search_reference_hashes(spark, str(tmp_path)).collect()}
+    expected = set()
+    for ref_id, _, value, profile, k in rows:
+        if k != 16:
+            continue
+        col = 0 if profile == "precise" else 1
+        for pid, hs in hashes.items():
+            d = dist(hs[col], value.lower())
+            if d <= 8:
+                expected.add((ref_id, pid, d))
+    assert got == expected and len(expected) >= 12
