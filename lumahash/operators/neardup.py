@@ -66,24 +66,27 @@ def _first_common_band(left: Column, right: Column) -> Column:
     return F.array_position(F.zip_with(left, right, lambda x, y: x == y), F.lit(True)).cast("int") - 1
 
 
-def banded_hashes(distinct_hashes: DataFrame, nbands: int, hex_col: str = "hash_hex") -> DataFrame:
+def banded_hashes(distinct_hashes: DataFrame, nbands: int, hex_col: str = "hash_hex",
+                  words_col: str | None = None) -> DataFrame:
     """``h, words, vals``: each distinct hash with its 64-bit words and band
     values, computed once and written, so the join and the distance test read
-    them instead of re-deriving them per band or per candidate."""
-    words = distinct_hashes.select(F.col(hex_col).alias("h")).select("h", H.hex_to_words("h").alias("words"))
-    return materialize(words.select("h", "words", band_values_of_words("words", nbands).alias("vals")),
+    them instead of re-deriving them per band or per candidate.  Words already
+    computed by the hash stage (``words_col``) are used as they are."""
+    words = H.hex_to_words(hex_col) if words_col is None else F.col(words_col)
+    prepared = distinct_hashes.select(F.col(hex_col).alias("h"), words.alias("words"))
+    return materialize(prepared.select("h", "words", band_values_of_words("words", nbands).alias("vals")),
                        "banded_hashes")
 
 
 def hash_pairs_within(distinct_hashes: DataFrame, t: int, nbands: int | None = None,
-                      hex_col: str = "hash_hex") -> DataFrame:
+                      hex_col: str = "hash_hex", words_col: str | None = None) -> DataFrame:
     """Pairs of different hashes within t bits: ``h1 < h2, distance``.
 
     With ``nbands = t + 1`` (the default) the search is exact.  Fewer bands
     make a faster search that can miss pairs but never returns a false one.
     """
     nbands = nbands or t + 1
-    banded = banded_hashes(distinct_hashes, nbands, hex_col).select(
+    banded = banded_hashes(distinct_hashes, nbands, hex_col, words_col).select(
         "h", "words", "vals", F.posexplode("vals").alias("band", "band_value"))
     left = banded.select(F.col("h").alias("h1"), F.col("words").alias("w1"), F.col("vals").alias("v1"),
                          "band", "band_value")
@@ -96,12 +99,18 @@ def hash_pairs_within(distinct_hashes: DataFrame, t: int, nbands: int | None = N
 
 
 def near_duplicate_pairs(hashes: DataFrame, t: int = 8, nbands: int | None = None,
-                         id_col: str = "picture_id", hex_col: str = "hash_hex") -> DataFrame:
+                         id_col: str = "picture_id", hex_col: str = "hash_hex",
+                         words_col: str | None = None) -> DataFrame:
     """Every unordered pair of rows whose hashes differ in at most t bits:
-    ``a_id < b_id, distance``.  Rows with identical hashes pair up too."""
+    ``a_id < b_id, distance``.  Rows with identical hashes pair up too.
+    ``words_col`` names the hashes' 64-bit words when the input has them."""
+    if words_col is not None:
+        distinct = hashes.select(F.col(hex_col).alias("hash_hex"), F.col(words_col).alias("words")).distinct()
+        close = hash_pairs_within(distinct, t, nbands, words_col="words")
+    else:
+        distinct = hashes.select(F.col(hex_col).alias("hash_hex")).distinct()
+        close = hash_pairs_within(distinct, t, nbands)
     hashes = hashes.select(F.col(id_col).alias("id"), F.col(hex_col).alias("h"))
-    distinct = hashes.select(F.col("h").alias("hash_hex")).distinct()
-    close = hash_pairs_within(distinct, t, nbands)
     a = hashes.select(F.col("id").alias("id1"), F.col("h").alias("h1"))
     b = hashes.select(F.col("id").alias("id2"), F.col("h").alias("h2"))
     # Hashes shared by many rows are split across tasks on the id side.

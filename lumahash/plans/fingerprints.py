@@ -20,8 +20,9 @@ def fingerprint_pictures(pictures: DataFrame, profile: str = "precise", hash_siz
     return hashing.with_profile(out, profile, hash_size)
 
 
-def precise_hashes(spark: SparkSession, data_dir: str, keys=("picture_id",)) -> DataFrame:
-    """Precise k = 16 hash of every valid picture: ``keys..., hash_hex``.
+def precise_hashes(spark: SparkSession, data_dir: str, keys=("picture_id",), words: bool = False) -> DataFrame:
+    """Precise k = 16 hash of every valid picture: ``keys..., hash_hex`` (and
+    ``hash``, the 64-bit words, with ``words=True``).
 
     The hash stage sees only the columns it needs; invalid rows are dropped
     after hashing (their reason is decided in the JVM, so they carry no pixels).
@@ -30,8 +31,8 @@ def precise_hashes(spark: SparkSession, data_dir: str, keys=("picture_id",)) ->
     cols = [c for c in keys if c != "origin"]
     src = pics.select(*cols, F.col("image.origin").alias("origin"), "image") if "origin" in keys \
         else pics.select(*cols, "image")
-    out = hashing.hash_images(src, keys=list(keys), with_words=False)
-    return out.where(F.col("error").isNull()).select(*keys, "hash_hex")
+    out = hashing.hash_images(src, keys=list(keys), with_words=words)
+    return out.where(F.col("error").isNull()).select(*keys, "hash_hex", *(["hash"] if words else []))
 
 
 def hash_pictures(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

@@ -18,13 +18,13 @@ APPROX_BANDS = 8    # bands of the faster search: exact up to 7 bits, most pairs
 def _hashes(spark: SparkSession, data_dir: str, keys=("picture_id",)) -> DataFrame:
     """Precise hashes of the valid pictures, written once because the band
     join and the id expansion read them several times."""
-    return materialize(precise_hashes(spark, data_dir, keys=keys), "precise_hashes")
+    return materialize(precise_hashes(spark, data_dir, keys=keys, words=True), "precise_hashes")
 
 
 def near_duplicate_pairs(spark: SparkSession, data_dir: str, t: int = NEAR_T) -> DataFrame:
     """Every pair of valid pictures whose precise hashes differ in at most t bits."""
     prepare(spark)
-    return neardup.near_duplicate_pairs(_hashes(spark, data_dir), t)
+    return neardup.near_duplicate_pairs(_hashes(spark, data_dir), t, words_col="hash")
 
 
 def approx_near_duplicate_pairs(spark: SparkSession, data_dir: str, t: int = NEAR_T,
@@ -33,12 +33,12 @@ def approx_near_duplicate_pairs(spark: SparkSession, data_dir: str, t: int = NEA
     bands: every pair returned is exact; pairs whose differing bits fall one in
     every band are missed."""
     prepare(spark)
-    return neardup.near_duplicate_pairs(_hashes(spark, data_dir), t, nbands=nbands)
+    return neardup.near_duplicate_pairs(_hashes(spark, data_dir), t, nbands=nbands, words_col="hash")
 
 
 def _clusters(spark: SparkSession, data_dir: str, t: int, keys=("picture_id",)):
     hashes = _hashes(spark, data_dir, keys)
-    pairs = materialize(neardup.near_duplicate_pairs(hashes, t), "near_pairs")
+    pairs = materialize(neardup.near_duplicate_pairs(hashes, t, words_col="hash"), "near_pairs")
     labels = neardup.connected_components(hashes.select("picture_id"), pairs)
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return hashes, labels.join(sizes, "cluster_id").select("picture_id", "cluster_id", "cluster_size")
@@ -75,7 +75,7 @@ def cross_album_reposts(spark: SparkSession, data_dir: str, t: int = NEAR_T) ->
     """Near-duplicate pairs across two different known albums, per album pair."""
     prepare(spark)
     hashes = _hashes(spark, data_dir, keys=("picture_id", "album_id"))
-    pairs = neardup.near_duplicate_pairs(hashes, t)
+    pairs = neardup.near_duplicate_pairs(hashes, t, words_col="hash")
     albums = read_table(spark, data_dir, "albums").select("album_id")
     placed = hashes.select("picture_id", "album_id").join(albums, "album_id", "left_semi")
     a = placed.select(F.col("picture_id").alias("a_id"), F.col("album_id").alias("album_1"))
