@@ -96,3 +96,19 @@ def hash_band_index(spark: SparkSession, data_dir: str, out_path: str | None = N
     path = out_path or scratch_path(spark, "band_index")
     index.write.mode("overwrite").partitionBy("band").parquet(path)
     return spark.read.parquet(path).select("picture_id", F.col("band").cast("int"), "band_value")
+
+
+def nearest_neighbours_within(spark: SparkSession, data_dir: str, k: int = 5, t: int = NEAR_T) -> DataFrame:
+    """For every valid picture, its k most similar other pictures among those
+    within t bits (ties by smaller id): ``picture_id, rank, neighbour_id,
+    distance``.  Exact, from the near-duplicate pairs seen from both ends;
+    pictures with no neighbour within t have no rows."""
+    from pyspark.sql import Window
+
+    prepare(spark)
+    pairs = neardup.near_duplicate_pairs(_hashes(spark, data_dir), t, words_col="hash")
+    both = pairs.select(F.col("a_id").alias("picture_id"), F.col("b_id").alias("neighbour_id"), "distance") \
+        .unionByName(pairs.select(F.col("b_id").alias("picture_id"), F.col("a_id").alias("neighbour_id"), "distance"))
+    order = Window.partitionBy("picture_id").orderBy("distance", "neighbour_id")
+    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("picture_id", "rank", "neighbour_id", "distance"))

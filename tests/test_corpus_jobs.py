@@ -309,3 +309,17 @@ def test_search_reference_hashes_finds_planted_hashes(spark, data_root, tmp_path
             if d <= 8:
                 expected.add((ref_id, pid, d))
     assert got == expected and len(expected) >= 12
+
+
+def test_nearest_neighbours_within(spark, data_dir):
+    _, hashes = python_hashes(data_dir)
+    ids = sorted(hashes)
+    expected = {}
+    for a in ids:
+        near = sorted((dist(hashes[a][0], hashes[b][0]), b) for b in ids if b != a
+                      and dist(hashes[a][0], hashes[b][0]) <= 8)[:5]
+        for rank, (d, b) in enumerate(near, 1):
+            expected[(a, rank)] = (b, d)
+    got = {(r.picture_id, r.rank): (r.neighbour_id, r.distance)
+           for r in neardup.nearest_neighbours_within(spark, data_dir).collect()}
+    assert got == expected
