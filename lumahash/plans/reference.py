@@ -10,6 +10,7 @@ from lumahash.functions import hashes as H
 from lumahash.functions.paths import strip_file_uri, trim_space
 from lumahash.functions.validity import image_reason
 from lumahash.operators import hashing, neardup
+from lumahash.operators.verify import status_counts, verify_hashes
 from lumahash.runtime import materialize, prepare, scratch_path
 from lumahash.sources import sinks
 from lumahash.sources.tables import read_table
@@ -126,18 +127,10 @@ def reconcile_fingerprints(spark: SparkSession, data_dir: str, report_path: str
     expected = (latest_reference_rows(parse_reference_hashes(read_table(spark, data_dir, "reference_hashes")))
                 .where((F.col("profile") == "precise") & (F.col("hash_size") == 16))
                 .select(F.col("image_path").alias("path"), "ref_id", F.col("hash_hex").alias("expected")))
-    both = actual.join(expected, "path", "full_outer")
-    distance = H.hex_distance("actual", "expected")
-    status = (F.when(F.col("picture_id").isNull(), F.lit("missing"))
-              .when(F.col("ref_id").isNull(), F.lit("unexpected"))
-              .when(F.col("actual").isNull(), F.lit("error"))
-              .when(F.col("actual") == F.col("expected"), F.lit("match"))
-              .otherwise(F.lit("mismatch")))
-    result = materialize(both.select("path", status.alias("status"),
-                                     F.when(status.isin("match", "mismatch"), distance).alias("distance"),
-                                     "ref_id", "picture_id"), "reconciled")
+    verified = verify_hashes(actual, expected, "path")
+    result = materialize(verified.select("path", "status", "distance", "ref_id", "picture_id"), "reconciled")
     path = report_path or scratch_path(spark, "reconcile_status")
-    result.groupBy("status").agg(F.count(F.lit(1)).alias("n_paths")).write.mode("overwrite").parquet(path)
+    status_counts(result).write.mode("overwrite").parquet(path)
     return result
 
 

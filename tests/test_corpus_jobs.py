@@ -323,3 +323,39 @@ def test_nearest_neighbours_within(spark, data_dir):
     got = {(r.picture_id, r.rank): (r.neighbour_id, r.distance)
            for r in neardup.nearest_neighbours_within(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_reconcile_fingerprints(spark, data_dir):
+    pics, hashes = python_hashes(data_dir)
+    latest = {}
+    for p in pics:
+        if p["image"] is None:
+            continue
+        o = p["image"]["origin"]
+        o = o[len("file://"):] if o.startswith("file://") else o
+        if o not in latest or (p["ingested_at"], p["picture_id"]) > (latest[o]["ingested_at"], latest[o]["picture_id"]):
+            latest[o] = p
+    current = {}
+    for r in _rows(data_dir, "reference_hashes"):
+        if r["profile"] != "precise" or r["hash_size"] != 16 or _parse(r["hash_value"], 16) is None:
+            continue
+        key = r["image_key"].strip()
+        key = key[len("file://"):] if key.startswith("file://") else key
+        if key not in current or (r["recorded_at"], r["ref_id"]) > (current[key]["recorded_at"], current[key]["ref_id"]):
+            current[key] = r
+    expected = {}
+    for path in set(latest) | set(current):
+        p, r = latest.get(path), current.get(path)
+        actual = hashes[p["picture_id"]][0] if p is not None and p["picture_id"] in hashes else None
+        if p is None:
+            expected[path] = ("missing", None, r["ref_id"], None)
+        elif r is None:
+            expected[path] = ("unexpected", None, None, p["picture_id"])
+        elif actual is None:
+            expected[path] = ("error", None, r["ref_id"], p["picture_id"])
+        else:
+            d = dist(actual, _parse(r["hash_value"], 16))
+            expected[path] = ("match" if d == 0 else "mismatch", d, r["ref_id"], p["picture_id"])
+    got = {r.path: (r.status, r.distance, r.ref_id, r.picture_id)
+           for r in reference.reconcile_fingerprints(spark, data_dir).collect()}
+    assert got == expected
