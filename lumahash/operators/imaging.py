@@ -93,9 +93,12 @@ def thumbnail(rgb: np.ndarray, max_side: int = DEFAULT_MAX_SIDE) -> np.ndarray:
     if (h2, w2) == (h, w):
         return rgb
     rs, cs = _block_starts(h, h2), _block_starts(w, w2)
-    sums = np.add.reduceat(np.add.reduceat(rgb.astype(np.int64), rs[:-1], axis=0), cs[:-1], axis=1)
-    counts = np.outer(np.diff(rs), np.diff(cs))[:, :, None]
-    return ((2 * sums + counts) // (2 * counts)).astype(np.uint8)
+    # Block sums stay below 2**31 (255 x the largest block), so int32 is exact.
+    sums = np.add.reduceat(np.add.reduceat(rgb.astype(np.int32), rs[:-1], axis=0), cs[:-1], axis=1)
+    counts = np.outer(np.diff(rs), np.diff(cs))[:, :, None].astype(np.float64)
+    # Round half up.  A mean that is not exactly k + 1/2 lies at least
+    # 1 / (2 * count) from it, far beyond float64 error, so this is exact.
+    return np.floor(sums / counts + 0.5).astype(np.uint8)
 
 
 def resize_if_tall(rgb: np.ndarray, side: int = FAST_SIDE) -> np.ndarray:
@@ -115,9 +118,10 @@ def resize_if_tall(rgb: np.ndarray, side: int = FAST_SIDE) -> np.ndarray:
 
     y0, y1, fy = axis(h)
     x0, x1, fx = axis(w)
-    src = rgb.astype(np.float64)
-    top = src[y0][:, x0] * (1 - fx)[None, :, None] + src[y0][:, x1] * fx[None, :, None]
-    bot = src[y1][:, x0] * (1 - fx)[None, :, None] + src[y1][:, x1] * fx[None, :, None]
+    row0, row1 = rgb[y0], rgb[y1]          # gather in 8 bits, convert after
+    wx0, wx1 = (1 - fx)[None, :, None], fx[None, :, None]
+    top = row0[:, x0].astype(np.float64) * wx0 + row0[:, x1].astype(np.float64) * wx1
+    bot = row1[:, x0].astype(np.float64) * wx0 + row1[:, x1].astype(np.float64) * wx1
     out = top * (1 - fy)[:, None, None] + bot * fy[:, None, None]
     return np.floor(out + 0.5).astype(np.uint8)
 

@@ -194,3 +194,17 @@ def test_at_most_half_the_bits_set():
     for _ in range(5):
         rgb = rng.integers(0, 256, size=(50, 70, 3), dtype=np.uint8)
         assert im.hash_bits(rgb).sum() <= 128
+
+
+def test_thumbnail_rounding_equals_integer_rounding():
+    rng = np.random.default_rng(0)
+    for _ in range(60):
+        h, w = (int(v) for v in rng.integers(1, 900, 2))
+        s = int(rng.choice([10, 20, 50, 64, 100, 200, 512]))
+        img = rng.integers(0, 256, (h, w, 3), dtype=np.uint8)
+        h2, w2 = im.thumbnail_size(h, w, s)
+        rs = (np.arange(h2 + 1) * h) // h2
+        cs = (np.arange(w2 + 1) * w) // w2
+        sums = np.add.reduceat(np.add.reduceat(img.astype(np.int64), rs[:-1], axis=0), cs[:-1], axis=1)
+        cnt = np.outer(np.diff(rs), np.diff(cs))[:, :, None]
+        assert np.array_equal(((2 * sums + cnt) // (2 * cnt)).astype(np.uint8), im.thumbnail(img, s))
