@@ -57,15 +57,19 @@ def file_state_updates(events: DataFrame) -> DataFrame:
 
 def current_file_state(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge the feed into the per-path state table: changed paths are
-    updated, new ones inserted, the rest kept; a path's row changes only for
-    a later event."""
+    updated, new ones inserted, the rest kept.
+
+    Events are upserted by event_id into an event table bucketed by path, and
+    the state of every touched bucket is recomputed from it, so a redelivered
+    event, a re-run or a late event never counts twice or rolls a path back."""
     prepare(spark)
-    updates = file_state_updates(read_table(spark, data_dir, "file_events"))
-    path = table_path or scratch_path(spark, "file_state")
-    merged = sinks.merge_by_key(spark, path, updates, ["path"], ["event_time", "event_id"],
-                                combine=lambda: [F.sum("n_events").alias("n_events")])
-    return merged.select("path", "action", "picture_id", "event_time", "n_events",
-                         (F.col("action") != "deleted").alias("exists"))
+    events = distinct_events(read_table(spark, data_dir, "file_events")).select(
+        "event_id", "path", "picture_id", "action", "event_time")
+    root = table_path or scratch_path(spark, "file_state")
+    state = sinks.upsert_and_summarise(spark, root + "/events", root + "/state", events,
+                                       ["event_id"], ["path"], file_state_updates)
+    return state.select("path", "action", "picture_id", "event_time", "n_events",
+                        (F.col("action") != "deleted").alias("exists"))
 
 
 def late_event_report(spark: SparkSession, data_dir: str, late_seconds: int = LATE_SECONDS) -> DataFrame:

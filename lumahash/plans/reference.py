@@ -46,15 +46,15 @@ def latest_reference_rows(parsed: DataFrame) -> DataFrame:
 
 def current_reference_hashes(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Upsert the stored set into a current-hash table: a group's row is
-    replaced only by a later one (by recorded_at, then ref_id); versions add up."""
+    replaced only by a later one (by recorded_at, then ref_id).  Stored rows are
+    kept by ref_id, bucketed by group, and touched groups are recomputed, so
+    merging the same rows again changes nothing."""
     prepare(spark)
-    updates = latest_reference_rows(parse_reference_hashes(read_table(spark, data_dir, "reference_hashes")))
-    path = table_path or scratch_path(spark, "current_reference")
-    keyed = updates.withColumn("profile_key", F.coalesce(F.col("profile"), F.lit("\u0000null")))
-    merged = sinks.merge_by_key(spark, path, keyed, ["image_path", "profile_key", "hash_size"],
-                                ["recorded_at", "ref_id"],
-                                combine=lambda: [F.sum("n_versions").alias("n_versions")])
-    return merged.select("image_path", "profile", "hash_size", "ref_id", "hash_hex", "recorded_at", "n_versions")
+    parsed = parse_reference_hashes(read_table(spark, data_dir, "reference_hashes")).where(F.col("error").isNull())
+    root = table_path or scratch_path(spark, "current_reference")
+    current = sinks.upsert_and_summarise(spark, root + "/rows", root + "/current", parsed,
+                                         ["ref_id"], ["image_path", "profile", "hash_size"], latest_reference_rows)
+    return current.select("image_path", "profile", "hash_size", "ref_id", "hash_hex", "recorded_at", "n_versions")
 
 
 def hash_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,18 +90,23 @@ def _move(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-                 order: list[str], buckets: int = 16, combine=None) -> DataFrame:
+                 order: list[str], buckets: int = 16, bucket_by: list[str] | None = None) -> DataFrame:
     """Upsert ``updates`` into the table at ``path`` by ``keys``.
 
-    The table is stored in ``buckets`` hash partitions of its key.  Only the
-    buckets that the updates touch are read, merged and rewritten (dynamic
-    partition overwrite, committed atomically), so untouched rows are kept
-    as they are.  For each key the row with the greatest ``order`` columns
-    wins, so a replayed or late update never replaces a newer row.
-    ``combine``, if given, maps the merged group's rows to extra aggregate
-    columns (for example a running count).  Returns the table read back.
+    The table is stored in ``buckets`` hash partitions of ``bucket_by``
+    (default: the keys).  Only the buckets that the updates touch are read,
+    merged and rewritten (dynamic partition overwrite, committed atomically),
+    so untouched rows are kept as they are.  For each key the row with the
+    greatest ``order`` columns wins, so merging the same updates again, or an
+    older update late, changes nothing.  Returns the table read back.
     """
-    staged = updates.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    merged, _ = _merge(spark, path, updates, keys, order, buckets, bucket_by)
+    return merged
+
+
+def _merge(spark, path, updates, keys, order, buckets, bucket_by):
+    by = bucket_by or keys
+    staged = updates.withColumn("bucket", F.pmod(F.xxhash64(*by), F.lit(buckets)).cast("int"))
     touched = [r[0] for r in staged.select("bucket").distinct().collect()]  # at most `buckets` values
     if path_exists(spark, path) and touched:
         current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
@@ -110,16 +115,35 @@ def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[
         merged_in = staged
     value_cols = [c for c in merged_in.columns if c not in keys and c != "bucket"]
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias("_v_" + c) for c in value_cols]))
-    aggs = [best.alias("_best")] + (combine() if combine else [])
-    merged = merged_in.groupBy(*keys, "bucket").agg(*aggs)
-    extra = [a for a in merged.columns if a not in keys and a not in ("bucket", "_best")]
-    result = merged.select(*keys, *[F.col("_best._v_" + c).alias(c) for c in value_cols if c not in extra],
-                           *extra, "bucket")
+    result = (merged_in.groupBy(*keys, "bucket").agg(best.alias("_best"))
+              .select(*keys, *[F.col("_best._v_" + c).alias(c) for c in value_cols], "bucket"))
     tmp = scratch_for(spark, path)
     result.write.mode("overwrite").parquet(tmp)
     write_overwrite_partitions(spark.read.parquet(tmp), path, "bucket")
     _delete(spark, tmp)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), touched
+
+
+def upsert_and_summarise(spark: SparkSession, rows_path: str, summary_path: str, rows: DataFrame,
+                         row_keys: list[str], group_keys: list[str], summarise, buckets: int = 16) -> DataFrame:
+    """Keep a table of source rows and a summary table derived from them.
+
+    ``rows`` are upserted into ``rows_path`` by ``row_keys`` (a row seen again
+    is the same row), bucketed by ``group_keys``; then the summary of every
+    touched bucket is recomputed from all its stored rows by ``summarise``
+    (a function of a DataFrame of rows returning one row per group) and those
+    buckets of ``summary_path`` are replaced.  Merging the same rows twice,
+    or after a failed run, gives the same summary.  Returns the summary table.
+    """
+    stored, touched = _merge(spark, rows_path, rows, row_keys, row_keys, buckets, group_keys)
+    if touched:
+        summary = summarise(stored.where(F.col("bucket").isin(touched))).withColumn(
+            "bucket", F.pmod(F.xxhash64(*group_keys), F.lit(buckets)).cast("int"))
+        tmp = scratch_for(spark, summary_path)
+        summary.write.mode("overwrite").parquet(tmp)
+        write_overwrite_partitions(spark.read.parquet(tmp), summary_path, "bucket")
+        _delete(spark, tmp)
+    return spark.read.parquet(summary_path)
 
 
 def scratch_for(spark: SparkSession, path: str) -> str:

@@ -95,3 +95,26 @@ def test_append_stream_resumes_without_duplicates(spark, sf001, tmp_path):
     assert len(rows) == table.num_rows == len({r.picture_id for r in rows})
     batch = {r.picture_id: (r.hash_hex, r.error is None) for r in hash_pictures(spark, sf001).collect()}
     assert {r.picture_id: (r.hash_hex, r.error is None) for r in rows} == batch
+
+
+def test_state_merges_are_idempotent_and_incremental(spark, sf001, feed_dir, tmp_path):
+    from lumahash.plans import reference
+
+    one_shot = sorted(tuple(r) for r in ev.current_file_state(spark, sf001, table_path=str(tmp_path / "a")).collect())
+    again = sorted(tuple(r) for r in ev.current_file_state(spark, sf001, table_path=str(tmp_path / "a")).collect())
+    assert again == one_shot
+    # The same feed merged in two parts, the second part twice.
+    parts = sorted(os.listdir(feed_dir))
+    for i, chunk in enumerate([parts[:2], parts[2:], parts[2:]]):
+        folder = tmp_path / ("in%d" % i)
+        folder.mkdir()
+        for name in chunk:
+            os.symlink(os.path.join(feed_dir, name), folder / name)
+        (folder / "file_events.parquet").mkdir()
+        for name in chunk:
+            os.rename(folder / name, folder / "file_events.parquet" / name)
+        got = ev.current_file_state(spark, str(folder), table_path=str(tmp_path / "b"))
+    assert sorted(tuple(r) for r in got.collect()) == one_shot
+    refs = sorted(tuple(r) for r in reference.current_reference_hashes(spark, sf001, table_path=str(tmp_path / "r")).collect())
+    refs2 = sorted(tuple(r) for r in reference.current_reference_hashes(spark, sf001, table_path=str(tmp_path / "r")).collect())
+    assert refs == refs2
