@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumahash.functions import hashes as H
 from lumahash.operators import hashing, neardup
 from lumahash.runtime import materialize, prepare, scratch_path
 from lumahash.sources import sinks

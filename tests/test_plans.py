@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from lumahash.operators import hashing
 from lumahash.plans import corpus

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from conftest import duckdb_query
 from helpers import same_rows
-from lumahash.functions import hashes as H
 from lumahash.plans import events as ev
 from lumahash.plans import sql
 from lumahash.plans.fingerprints import hash_pictures, precise_hashes
