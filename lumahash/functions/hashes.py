@@ -181,3 +181,30 @@ def stored_hash_bitstring(value: str | Column, hash_size: str | Column) -> Colum
         .when(is_text, F.when(bitstr.rlike("^[01]+$") & (F.length(bitstr) == nbits), bitstr))
         .when(trimmed.rlike("^[0-9a-fA-F]+$") & (F.length(trimmed) == ndig), from_hex)
     )
+
+
+FORMATS = ("bits", "text", "hex", "words")
+
+
+def format_hash(hex_col: str | Column, style: str, hash_size: int = 16) -> Column:
+    """A hex hash of hash_size squared bits in one of the exchanged forms:
+    'bits' (array<int>), 'text' (printed bit list), 'hex' or 'words' (array<bigint>)."""
+    nbits = hash_size * hash_size
+    if style == "bits":
+        return hex_to_bits(hex_col, nbits)
+    if style == "text":
+        return bits_to_text(hex_to_bits(hex_col, nbits))
+    if style == "hex":
+        return F.lower(_col(hex_col))
+    if style == "words":
+        return hex_to_words(hex_col)
+    raise ValueError("style must be one of %s" % (FORMATS,))
+
+
+def hash_grid(hex_col: str | Column, hash_size: int | Column = 16) -> Column:
+    """A hex hash as hash_size rows of hash_size bits; null when the hex does not
+    hold whole-digit hash_size squared bits."""
+    h = _col(hex_col)
+    k = F.lit(hash_size) if isinstance(hash_size, int) else hash_size
+    fits = h.rlike("^[0-9a-fA-F]+$") & (F.length(h) == F.floor((k * k + 3) / 4))
+    return F.when(fits, bits_to_grid(hex_to_bitstring(h, k * k), k))

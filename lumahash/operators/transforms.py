@@ -87,11 +87,14 @@ def raster_blur(df: DataFrame, keys: Sequence[str] = ("picture_id",), image: str
 
 
 def decimate_grid(df: DataFrame, max_side: int = im.DEFAULT_MAX_SIDE, keys: Sequence[str] = ("picture_id",),
-                  image: str = "image") -> DataFrame:
-    """The precise profile's 64 x 64 grid (thumbnail, luminance, blur, sample)."""
+                  image: str = "image", swap_axes: bool = False) -> DataFrame:
+    """The 64 x 64 grid fed to the DCT.  By default the precise profile's
+    (thumbnail, luminance, blur, sample at cell centres); with ``swap_axes``
+    the fast profile's, which samples its flattened blur with the height as
+    the row stride."""
     out = T.StructType([T.StructField("grid", T.ArrayType(T.DoubleType()))])
-    return map_pixels(image_input(df, keys, image), keys, out,
-                      lambda rgb: [(im.precise_grid(rgb, max_side).ravel(),)])
+    grid = im.fast_grid if swap_axes else (lambda rgb: im.precise_grid(rgb, max_side))
+    return map_pixels(image_input(df, keys, image), keys, out, lambda rgb: [(grid(rgb).ravel(),)])
 
 
 def dct_features(df: DataFrame, hash_size: int = im.DEFAULT_HASH_SIZE, max_side: int = im.DEFAULT_MAX_SIDE,

@@ -157,3 +157,23 @@ def test_stored_hash_parsing(spark):
     assert got[5] == (None, "null_value")
     assert got[6] == ("0" * 57, None)
     assert got[7][1] == "bad_padding"
+
+
+def test_format_dispatch_and_grid(spark):
+    rng = np.random.default_rng(8)
+    bits = rng.integers(0, 2, 256).astype(np.uint8)
+    hx = im.bits_to_hex(bits)
+    df = spark.createDataFrame([(hx,), ("zz",)], "h string")
+    row = df.select(*[H.format_hash("h", s).alias(s) for s in H.FORMATS], H.hash_grid("h").alias("grid")).first()
+    assert list(row.bits) == list(bits) and row.hex == hx and len(row.words) == 4
+    assert row.text == "[" + " ".join(map(str, bits)) + "]"
+    assert [list(r) for r in row.grid] == bits.reshape(16, 16).tolist()
+    assert df.select(H.hash_grid("h")).collect()[1][0] is None
+
+
+def test_fast_grid_option_matches_fast_hash(pictures):
+    grids = {r.picture_id: np.asarray(r.grid).reshape(64, 64)
+             for r in transforms.decimate_grid(pictures, swap_axes=True).collect()}
+    fast = {r.picture_id: r.hash_hex for r in hashing.hash_images(pictures, profile="fast").collect()}
+    for pid, g in grids.items():
+        assert im.bits_to_hex(im.median_bits(im.dct(g))) == fast[pid]
