@@ -86,8 +86,8 @@ def verify_golden_hashes(spark: SparkSession, data_dir: str, report_path: str |
     latest = _latest_by_origin(pics.select("picture_id", "ingested_at", "image"))
     matched = refs.join(latest, refs["image_path"] == latest["path"], "left").drop("path")
 
-    sizes = sorted(r[0] for r in refs.where(F.col("hash_size").between(2, 16))
-                   .select("hash_size").distinct().collect())  # a handful of sizes
+    sizes = sorted(r[0] for r in refs.where(F.col("hash_size").between(2, 63))
+                   .select("hash_size").distinct().collect())  # at most 62 sizes
     specs = [("%s_%d" % (p, k), p, k) for p in ("precise", "fast") for k in sizes]
     wanted = matched.where(F.col("picture_id").isNotNull()).select("picture_id")
     needed = sinks.semi_join_keys(pics.select("picture_id", "image"), wanted, "picture_id")

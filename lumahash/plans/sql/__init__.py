@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
+"""Expected-result SQL (DuckDB dialect) for jobs whose result plain SQL can state.
 
 Each file is named for what it computes and reads the corpus tables as
 views of the same names.  Tests run these beside the Spark jobs.
