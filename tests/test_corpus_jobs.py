@@ -359,3 +359,60 @@ def test_reconcile_fingerprints(spark, data_dir):
     got = {r.path: (r.status, r.distance, r.ref_id, r.picture_id)
            for r in reference.reconcile_fingerprints(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_sample_export_picks_by_seeded_digest(spark, data_dir):
+    import hashlib
+
+    from lumahash.plans import files
+
+    rows = _rows(data_dir, "image_files")
+    cand = [r["path"] for r in rows if re.fullmatch(r".*\.jpg", r["path"].rsplit("/", 1)[1])
+            and not r["path"].rsplit("/", 1)[1].startswith(("_", ".")) and r["length"] > 0]
+    want = sorted(cand, key=lambda p: (hashlib.md5(("7:" + p).encode()).hexdigest(), p))[:100]
+    got = {r.img_names: (r.hash_value, r.error) for r in files.hash_sample_export(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    decoded = {r.path: r for r in files.decode_image_files(spark, data_dir).collect()}
+    for path, (value, error) in got.items():
+        d = decoded[path]
+        if d.error is None:
+            rgb = np.frombuffer(bytes(d.pixels), np.uint8).reshape(d.height, d.width, 3)
+            assert value == im.bits_to_hex(im.hash_bits(rgb, "fast")) and error is None
+        else:
+            assert value is None and error is not None
+
+
+def _norm_entry(entry):
+    if entry is None:
+        return None
+    t = re.sub(r"^\s+|\s+$", "", entry, flags=re.ASCII)
+    if not t or t.startswith("#"):
+        return None
+    t = re.sub(r"^file:(//)?", "", t)
+    return unicodedata.normalize("NFC", t)
+
+
+def test_manifest_hashing_statuses(spark, data_dir):
+    from lumahash.plans import files
+
+    listed = {}
+    for r in _rows(data_dir, "image_files"):
+        listed[unicodedata.normalize("NFC", re.sub(r"^file:", "", r["path"]))] = r
+    decoded = {r.path: r for r in files.decode_image_files(spark, data_dir).collect()}
+    expected = {}
+    for r in _rows(data_dir, "manifests"):
+        path = _norm_entry(r["entry"])
+        if path is None:
+            continue
+        f = listed.get(path)
+        if f is None:
+            expected[(r["manifest_id"], path)] = ("missing", None)
+            continue
+        d = decoded.get(f["path"])
+        if d is None or d.error is not None:
+            expected[(r["manifest_id"], path)] = ("error", None)
+        else:
+            rgb = np.frombuffer(bytes(d.pixels), np.uint8).reshape(d.height, d.width, 3)
+            expected[(r["manifest_id"], path)] = ("hashed", im.bits_to_hex(im.hash_bits(rgb)))
+    got = {(r.manifest_id, r.path): (r.status, r.hash_hex) for r in files.hash_manifest_files(spark, data_dir).collect()}
+    assert got == expected
