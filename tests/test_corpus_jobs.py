@@ -416,3 +416,44 @@ def test_manifest_hashing_statuses(spark, data_dir):
             expected[(r["manifest_id"], path)] = ("hashed", im.bits_to_hex(im.hash_bits(rgb)))
     got = {(r.manifest_id, r.path): (r.status, r.hash_hex) for r in files.hash_manifest_files(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_per_picture_kernel_jobs(spark, data_root):
+    from lumahash.operators.hashing import apply_edit
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    pics, hashes = python_hashes(data_dir)
+    rgb = {p["picture_id"]: im.to_rgb(p["image"]["data"], p["image"]["height"], p["image"]["width"],
+                                      p["image"]["nChannels"], "bgr") for p in pics if _valid(p["image"])}
+    sweep = {(r.picture_id, r.hash_size): r.hash_hex for r in corpus.hash_size_sweep(spark, data_dir).collect()}
+    for pid, img in rgb.items():
+        for k in (2, 4, 6, 8, 10, 12, 15, 16):
+            assert sweep[(pid, k)] == im.bits_to_hex(im.hash_bits(img, "precise", k))
+    assert all(v is None for (pid, _), v in sweep.items() if pid not in rgb)
+    res = {(r.picture_id, r.max_side): (r.height, r.width, r.hash_hex) for r in corpus.resolution_sweep(spark, data_dir).collect()}
+    for pid, img in rgb.items():
+        for s in (10, 50, 200, 512):
+            small = im.thumbnail(img, s)
+            assert res[(pid, s)] == (small.shape[0], small.shape[1], im.bits_to_hex(im.hash_bits(small, "precise", 16, s)))
+    edits = {(r.picture_id, r.transform): r.distance for r in corpus.robustness_by_transform(spark, data_dir).collect()}
+    for pid, img in list(rgb.items())[:10]:
+        base = im.hash_bits(img)
+        for e in ("brighter", "larger", "crop", "mirror", "grey"):
+            assert edits[(pid, e)] == int((im.hash_bits(np.ascontiguousarray(apply_edit(img, e))) != base).sum())
+    agree = {r.picture_id: (r.distance, r.square, r.over_512) for r in corpus.profile_agreement(spark, data_dir).collect()}
+    for pid, img in rgb.items():
+        assert agree[pid] == (dist(hashes[pid][0], hashes[pid][1]), img.shape[0] == img.shape[1], img.shape[0] > 512)
+    content = defaultdict(list)
+    for pid, img in rgb.items():
+        content[(img.shape, img.tobytes())].append(pid)
+    groups = {min(v): sorted(v) for v in content.values() if len(v) > 1}
+    got = {r.group_id: list(r.picture_ids) for r in corpus.byte_identical_pictures(spark, data_dir).collect()}
+    assert got == groups
+    by_hash = defaultdict(set)
+    counts = Counter()
+    for pid, img in rgb.items():
+        by_hash[hashes[pid][0]].add((img.shape, img.tobytes()))
+        counts[hashes[pid][0]] += 1
+    collisions = {h: (len(c), counts[h]) for h, c in by_hash.items() if len(c) > 1}
+    got = {r.hash_hex: (r.n_contents, r.n_pictures) for r in corpus.hash_collision_report(spark, data_dir).collect()}
+    assert got == collisions
