@@ -457,3 +457,30 @@ def test_per_picture_kernel_jobs(spark, data_root):
     collisions = {h: (len(c), counts[h]) for h, c in by_hash.items() if len(c) > 1}
     got = {r.hash_hex: (r.n_contents, r.n_pictures) for r in corpus.hash_collision_report(spark, data_dir).collect()}
     assert got == collisions
+
+
+def test_dedupe_and_reposts(spark, data_dir):
+    pics, hashes = python_hashes(data_dir)
+    ids = sorted(hashes)
+    pairs = [(a, b, dist(hashes[a][0], hashes[b][0])) for i, a in enumerate(ids) for b in ids[i + 1:]
+             if dist(hashes[a][0], hashes[b][0]) <= 8]
+    clusters = {r.picture_id: r.cluster_id for r in neardup.near_duplicate_clusters(spark, data_dir).collect()}
+    info = {p["picture_id"]: p for p in pics}
+    members = defaultdict(list)
+    for pid, cid in clusters.items():
+        members[cid].append(pid)
+    want = {}
+    for cid, ms in members.items():
+        keep = min(ms, key=lambda i: (info[i]["ingested_at"], i))
+        want[cid] = (keep, len(ms), len(ms) - 1, info[keep]["ingested_at"])
+    got = {r.cluster_id: (r.keep_id, r.n_members, r.n_dropped, r.first_ingested_at)
+           for r in neardup.dedupe_corpus(spark, data_dir).collect()}
+    assert got == want
+    albums = {a["album_id"] for a in _rows(data_dir, "albums")}
+    rep = defaultdict(list)
+    for a, b, d in pairs:
+        x, y = info[a]["album_id"], info[b]["album_id"]
+        if x in albums and y in albums and x != y:
+            rep[(min(x, y), max(x, y))].append(d)
+    got = {(r.album_a, r.album_b): (r.n_pairs, r.min_distance) for r in neardup.cross_album_reposts(spark, data_dir).collect()}
+    assert got == {k: (len(v), min(v)) for k, v in rep.items()}
