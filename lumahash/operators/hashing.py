@@ -256,15 +256,17 @@ def hash_with_content(
 
 
 def hash_algorithms(df: DataFrame, keys: Sequence[str] = ("picture_id",), image: str = "image") -> DataFrame:
-    """256-bit hashes of four algorithms from one pass over the pixels:
-    ``precise``, ``fast``, ``average`` and ``difference`` (hex), plus ``error``."""
-    names = ("precise", "fast") + tuple(im.COMPARISON_HASHES)
+    """256-bit hashes from one pass over the pixels: ``precise``, ``fast``,
+    ``average`` and ``difference``, plus ``precise_mirror`` (the precise hash
+    of the picture mirrored left to right), all hex, and ``error``."""
+    names = ("precise", "fast") + tuple(im.COMPARISON_HASHES) + ("precise_mirror",)
     std = image_input(df, keys, image)
     out = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField("error", T.StringType())])
 
     def per_image(rgb):
         values = [im.bits_to_hex(im.hash_bits(rgb, "precise")), im.bits_to_hex(im.hash_bits(rgb, "fast"))]
         values += [im.bits_to_hex(fn(rgb)) for fn in im.COMPARISON_HASHES.values()]
+        values.append(im.bits_to_hex(im.hash_bits(np.ascontiguousarray(rgb[:, ::-1]), "precise")))
         return [tuple(values) + (None,)]
 
     return map_pixels(std, keys, out, per_image, lambda reason: [tuple(None for _ in names) + (reason,)])

@@ -68,26 +68,43 @@ def labelled_errors_at_threshold(spark: SparkSession, data_dir: str, t: int = NE
             .select("a_id", "b_id", "same", F.col("precise_distance").alias("distance"), "kind"))
 
 
-def _features(pairs: DataFrame) -> DataFrame:
-    """Pair features computed from the two pictures only."""
+FEATURES = ("x_precise", "x_fast", "x_average", "x_difference", "x_mirror", "x_best")
+
+
+def _pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled pairs with distances of several hashes of the two pictures:
+    precise, fast, average, difference, and a mirror-aware precise distance
+    (the closer of the two pictures' precise hashes against the other's
+    mirrored one), since mirrored copies count as the same picture."""
     from pyspark.ml.feature import VectorAssembler
 
-    p = F.col("precise_distance").cast("double")
-    f = F.col("fast_distance").cast("double")
-    df = (pairs.withColumn("x_precise", p).withColumn("x_fast", f)
-          .withColumn("x_min", F.least(p, f)).withColumn("x_precise_sq", p * p / 256.0))
-    return VectorAssembler(inputCols=["x_precise", "x_fast", "x_min", "x_precise_sq"],
-                           outputCol="features").transform(df)
+    pics = read_table(spark, data_dir, "pictures").select("picture_id", "image")
+    names = ("precise", "fast", "average", "difference", "precise_mirror")
+    hashed = materialize(hashing.hash_algorithms(pics).where(F.col("error").isNull()).drop("error"),
+                         "classifier_hashes")
+    latest = L.latest_labels(read_table(spark, data_dir, "pair_labels"))
+    left = hashed.select(F.col("picture_id").alias("a_id"), *[F.col(n).alias("l_" + n) for n in names])
+    right = hashed.select(F.col("picture_id").alias("b_id"), *[F.col(n).alias("r_" + n) for n in names])
+    pairs = latest.join(left, "a_id").join(right, "b_id")
+    d = {n: H.hex_distance("l_" + n, "r_" + n).cast("double") for n in ("precise", "fast", "average", "difference")}
+    mirror = F.least(H.hex_distance("l_precise", "r_precise_mirror"),
+                     H.hex_distance("l_precise_mirror", "r_precise")).cast("double")
+    df = pairs.select("a_id", "b_id", "same",
+                      d["precise"].alias("x_precise"), d["fast"].alias("x_fast"),
+                      d["average"].alias("x_average"), d["difference"].alias("x_difference"),
+                      mirror.alias("x_mirror"), F.least(d["precise"], mirror).alias("x_best"))
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(df)
 
 
 def pair_match_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Logistic regression on both profiles' distances, trained on the pairs
-    with (a_id + b_id) mod 4 != 0 and scored on the held-out rest.  The fitted
-    pipeline is saved for reuse."""
+    """Logistic regression on hash distances of the two pictures (see
+    :func:`_pair_features`), trained on the pairs with (a_id + b_id) mod 4 != 0
+    and scored on the held-out rest.  The fitted model is saved for reuse."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import vector_to_array
 
-    pairs = materialize(_features(labelled_pairs(spark, data_dir))
+    prepare(spark)
+    pairs = materialize(_pair_features(spark, data_dir)
                         .withColumn("held_out", ((F.col("a_id") + F.col("b_id")) % 4) == 0)
                         .withColumn("label", F.col("same").cast("double")), "classifier_pairs")
     train = pairs.where(~F.col("held_out"))
@@ -103,24 +120,30 @@ ALGORITHMS = ("precise", "fast", "average", "difference")
 
 
 def compare_hash_algorithms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy of four 256-bit image hashes on the labelled pairs: the precise
+    """Accuracy of 256-bit image hashes on the labelled pairs: the precise
     and fast perceptual hashes against an average hash and a difference hash
-    computed from the same pixels.  Per algorithm: pairs used, ROC AUC of
-    -distance, and the F1-best threshold with its precision and recall."""
+    computed from the same pixels, plus the precise hash compared mirror-aware
+    (the smaller distance to the other picture or to its mirror image).  Per
+    algorithm: pairs used, ROC AUC of -distance, and the F1-best threshold
+    with its precision and recall."""
     prepare(spark)
     pics = read_table(spark, data_dir, "pictures").select("picture_id", "image")
     hashed = materialize(hashing.hash_algorithms(pics).where(F.col("error").isNull()).drop("error"),
                          "algorithm_hashes")
     latest = L.latest_labels(read_table(spark, data_dir, "pair_labels"))
-    left = hashed.select(F.col("picture_id").alias("a_id"), *[F.col(a).alias("l_" + a) for a in ALGORITHMS])
-    right = hashed.select(F.col("picture_id").alias("b_id"), *[F.col(a).alias("r_" + a) for a in ALGORITHMS])
+    names = ALGORITHMS + ("precise_mirror",)
+    left = hashed.select(F.col("picture_id").alias("a_id"), *[F.col(a).alias("l_" + a) for a in names])
+    right = hashed.select(F.col("picture_id").alias("b_id"), *[F.col(a).alias("r_" + a) for a in names])
     pairs = latest.join(left, "a_id").join(right, "b_id")
+    mirror_aware = F.least(H.hex_distance("l_precise", "r_precise"), H.hex_distance("l_precise", "r_precise_mirror"),
+                           H.hex_distance("l_precise_mirror", "r_precise"))
     long = pairs.select("same", F.explode(F.array(*[
         F.struct(F.lit(a).alias("profile"), H.hex_distance("l_" + a, "r_" + a).alias("distance"))
-        for a in ALGORITHMS])).alias("d")).select("d.profile", "same", "d.distance")
+        for a in ALGORITHMS], F.struct(F.lit("precise_mirror_aware").alias("profile"),
+                                       mirror_aware.alias("distance")))).alias("d")).select("d.profile", "same", "d.distance")
     hist = materialize(long.groupBy("profile", "same", "distance").agg(F.count(F.lit(1)).alias("n_pairs")),
                        "algorithm_histogram")
-    best = L.best_thresholds(L.accuracy_from_histogram(hist, ALGORITHMS, 256))
+    best = L.best_thresholds(L.accuracy_from_histogram(hist, ALGORITHMS + ("precise_mirror_aware",), 256))
     auc = L.roc_auc_from_histogram(hist)
     return (best.join(auc, "profile", "left")
             .select(F.col("profile").alias("algorithm"), "n_pairs", "auc",
