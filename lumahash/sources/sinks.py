@@ -108,6 +108,8 @@ def _merge(spark, path, updates, keys, order, buckets, bucket_by):
     by = bucket_by or keys
     staged = updates.withColumn("bucket", F.pmod(F.xxhash64(*by), F.lit(buckets)).cast("int"))
     touched = [r[0] for r in staged.select("bucket").distinct().collect()]  # at most `buckets` values
+    if not touched:
+        return read_parquet_or_empty(spark, path, staged.schema), touched
     if path_exists(spark, path) and touched:
         current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
         merged_in = current.unionByName(staged.select(*current.columns))
@@ -136,6 +138,8 @@ def upsert_and_summarise(spark: SparkSession, rows_path: str, summary_path: str,
     or after a failed run, gives the same summary.  Returns the summary table.
     """
     stored, touched = _merge(spark, rows_path, rows, row_keys, row_keys, buckets, group_keys)
+    if not touched and not path_exists(spark, summary_path):
+        return summarise(stored).withColumn("bucket", F.lit(0))
     if touched:
         summary = summarise(stored.where(F.col("bucket").isin(touched))).withColumn(
             "bucket", F.pmod(F.xxhash64(*group_keys), F.lit(buckets)).cast("int"))
@@ -157,9 +161,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path))
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one with ``schema`` when
-    nothing has been written there yet."""
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The Parquet table at ``path`` read with ``schema``, or an empty table
+    with that schema when nothing has been written there yet."""
     if path_exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)

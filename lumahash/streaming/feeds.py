@@ -238,7 +238,9 @@ def stream_hash_pictures(spark: SparkSession, data_dir: str, root: str | None =
     running = _run(writer, trigger)
     if running is not None:
         return running
-    return spark.read.parquet(root + "/table").select(*STREAM_FINGERPRINT_COLUMNS)
+    return sinks.read_parquet_or_empty(
+        spark, root + "/table", "picture_id bigint, origin string, hash_hex string, profile string, "
+        "hash_size int, error string").select(*STREAM_FINGERPRINT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- near-duplicate alerts

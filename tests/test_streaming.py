@@ -116,3 +116,29 @@ def test_state_merges_are_idempotent_and_incremental(spark, sf001, feed_dir, tmp
     refs = sorted(tuple(r) for r in reference.current_reference_hashes(spark, sf001, table_path=str(tmp_path / "r")).collect())
     refs2 = sorted(tuple(r) for r in reference.current_reference_hashes(spark, sf001, table_path=str(tmp_path / "r")).collect())
     assert refs == refs2
+
+
+def test_streams_over_an_empty_feed(spark, sf001, tmp_path):
+    empty = tmp_path / "feed"
+    empty.mkdir()
+    for job in (feeds.dedupe_file_events, feeds.events_per_hour, feeds.incremental_fingerprints,
+                feeds.stream_near_duplicate_alerts):
+        out = job(spark, sf001, root=str(tmp_path / job.__name__), source=str(empty))
+        assert out.count() == 0
+    pics = tmp_path / "pictures"
+    pics.mkdir()
+    assert feeds.stream_hash_pictures(spark, sf001, root=str(tmp_path / "s"), source=str(pics)).count() == 0
+
+
+def test_merge_with_no_updates_keeps_table(spark, tmp_path):
+    from lumahash.sources import sinks
+
+    path = str(tmp_path / "t")
+    rows = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "k string, v int, w string")
+    first = sorted(tuple(r) for r in sinks.merge_by_key(spark, path, rows, ["k"], ["v"]).select("k", "v", "w").collect())
+    none = rows.where("false")
+    assert sorted(tuple(r) for r in sinks.merge_by_key(spark, path, none, ["k"], ["v"]).select("k", "v", "w").collect()) == first
+    assert sinks.merge_by_key(spark, str(tmp_path / "fresh"), none, ["k"], ["v"]).count() == 0
+    older = spark.createDataFrame([("a", 0, "old"), ("c", 5, "z")], "k string, v int, w string")
+    merged = sorted(tuple(r) for r in sinks.merge_by_key(spark, path, older, ["k"], ["v"]).select("k", "v", "w").collect())
+    assert merged == [("a", 1, "x"), ("b", 2, "y"), ("c", 5, "z")]
