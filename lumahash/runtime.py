@@ -35,6 +35,10 @@ def ship_package(spark: SparkSession) -> None:
     with _lock:
         if app in _shipped:
             return
+        if not os.path.isdir(PACKAGE_DIR):
+            # Imported from an archive that was shipped with the application.
+            _shipped.add(app)
+            return
         folder = tempfile.mkdtemp(prefix="lumahash-pkg-")
         target = os.path.join(folder, "lumahash.zip")
         root = os.path.dirname(PACKAGE_DIR)
