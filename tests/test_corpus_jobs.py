@@ -484,3 +484,33 @@ def test_dedupe_and_reposts(spark, data_dir):
             rep[(min(x, y), max(x, y))].append(d)
     got = {(r.album_a, r.album_b): (r.n_pairs, r.min_distance) for r in neardup.cross_album_reposts(spark, data_dir).collect()}
     assert got == {k: (len(v), min(v)) for k, v in rep.items()}
+
+
+def test_feature_jobs_on_real_pictures(spark, data_root):
+    from lumahash.plans import features
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    pics, _ = python_hashes(data_dir)
+    rgb = {p["picture_id"]: im.to_rgb(p["image"]["data"], p["image"]["height"], p["image"]["width"],
+                                      p["image"]["nChannels"], "bgr") for p in pics if _valid(p["image"])}
+
+    def rows(job):
+        return {r.picture_id: r for r in job(spark, data_dir).collect()}
+
+    thumbs, tall = rows(features.thumbnail), rows(features.resize_if_tall)
+    lum, lum8 = rows(features.luma_plane), rows(features.luma_u8_plane)
+    blur, raster = rows(features.box_blur), rows(features.raster_blur)
+    grid, dct, bits = rows(features.decimate_grid), rows(features.dct_features), rows(features.median_bits)
+    assert set(thumbs) == set(rgb) == set(bits)
+    for pid, img in rgb.items():
+        t = im.thumbnail(img)
+        assert bytes(thumbs[pid].pixels) == t.tobytes() and (thumbs[pid].height, thumbs[pid].width) == t.shape[:2]
+        assert bytes(tall[pid].pixels) == im.resize_if_tall(img).tobytes()
+        assert np.array_equal(np.asarray(lum[pid].plane), im.luma(img).ravel())
+        assert np.array_equal(np.asarray(lum8[pid].plane), im.luma_u8(img).ravel())
+        assert np.allclose(np.asarray(blur[pid].plane), im.box_blur(im.luma_thousandths(img)).ravel(), rtol=1e-12)
+        assert np.allclose(np.asarray(raster[pid].plane), im.raster_blur(im.luma_u8(im.resize_if_tall(img))))
+        g = im.precise_grid(img)
+        assert np.allclose(np.asarray(grid[pid].grid), g.ravel(), rtol=1e-12)
+        assert np.allclose(np.asarray(dct[pid].coeffs), im.dct(g).ravel(), rtol=1e-9, atol=1e-6)
+        assert list(bits[pid].bits) == list(im.median_bits(im.dct(g))) and bits[pid].n_ones <= 128
