@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumahash.llm import quality
 from lumahash.llm.packing import pack_documents
 from lumahash.llm.substrings import remove_repeats
 
@@ -30,3 +31,16 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     occur elsewhere, as word counts and a digest of the text."""
     kept = remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+GOOD = 0.7   # a document with at least this score counts as good
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from the
+    labelled documents that are not held out."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = table(spark, data_dir, "labels").where(~quality.held_out("doc_id"))
+    scored = quality.score(docs, quality.fit(docs, labels))
+    return scored.select("doc_id", quality.held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= GOOD).cast("int").alias("predicted"))
