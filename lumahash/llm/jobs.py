@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lumahash.llm import quality
 from lumahash.llm.packing import pack_documents
+from lumahash.llm.setjoin import near_duplicate_classes
 from lumahash.llm.substrings import remove_repeats
 
 
@@ -44,3 +45,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality.score(docs, quality.fit(docs, labels))
     return scored.select("doc_id", quality.held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near-duplicates and number of links of every document."""
+    return near_duplicate_classes(table(spark, data_dir, "documents"))
