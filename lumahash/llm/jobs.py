@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumahash.llm import quality
+from lumahash.llm.decontaminate import contaminated
 from lumahash.llm.packing import pack_documents
 from lumahash.llm.setjoin import near_duplicate_classes
 from lumahash.llm.substrings import remove_repeats
@@ -50,3 +51,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near-duplicates and number of links of every document."""
     return near_duplicate_classes(table(spark, data_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, and how much of it."""
+    return contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
