@@ -141,22 +141,12 @@ def _usual(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return usual[place]
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, id_col: str = "doc_id",
-                 text_col: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Documents that hold a benchmark item: ``id, item_id, coverage, same_values``.
-
-    One row per document row and item of which at least ``coverage`` of the
-    template windows are there; ``same_values`` is false for re-parameterised
-    items.  Null texts hold nothing, and items of fewer than five words are not
-    searched for.  Repeated rows are each reported; null ids stay null.
-
-    Documents are looked up by an item's rarest windows only: so many that a
-    text without any of them cannot reach the coverage.
-    """
+def _leaks(docs: DataFrame, benchmark: DataFrame, coverage: float, text_col: str, item_id: str,
+           item_text: str) -> DataFrame:
+    """``text_key, item_id, coverage, same_values`` for each different text (by hash) and item it holds."""
     spark = prepare(docs.sparkSession)
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("item_text")).where(
         "item_text is not null").distinct()
-    kind = items.schema["item_id"].dataType.simpleString()
     items = materialize(items.select(F.xxhash64("item_text").alias("item"), "item_id", "item_text"), "items")
     different = items.groupBy("item").agg(F.first("item_text").alias("item_text"))
     windows = different.mapInArrow(_item_windows, "item_id bigint, template bigint, place bigint")
@@ -194,8 +184,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
                 pairs = np.unique(np.stack([keys[first + row[hit]], found[hit]]), axis=1)
                 yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], names=["text_key", "template"])
 
-    rows = docs.select(F.col(id_col).alias(id_col), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    hits = rows.select("text_key", "text").mapInArrow(look_up, "text_key bigint, template bigint")
+    rows = docs.select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    hits = rows.mapInArrow(look_up, "text_key bigint, template bigint")
     suspects = materialize(hits.join(seeds, "template").select("text_key", "item").distinct(), "suspects")
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,10 +196,33 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
             yield pa.record_batch([batch.column(0).take(pa.array(keep, pa.int64())), batch.column(1).take(pa.array(keep, pa.int64())),
                                    pa.array([found[i][0] for i in keep], pa.float64()),
                                    pa.array([found[i][1] for i in keep], pa.bool_())],
-                                  names=["id", "item", "coverage", "same_values"])
+                                  names=["text_key", "item", "coverage", "same_values"])
+
+    checked = (rows.join(suspects, "text_key").join(different, "item").select("text_key", "item", "text", "item_text")
+               .mapInArrow(verify, "text_key bigint, item bigint, coverage double, same_values boolean").distinct())
+    return (materialize(checked, "leaks").join(items.select("item", "item_id"), "item")
+            .select("text_key", "item_id", "coverage", "same_values"))
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, id_col: str = "doc_id",
+                 text_col: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """Documents that hold a benchmark item: their id, ``item_id``, ``coverage`` and ``same_values``.
+
+    One row per document row and item of which at least ``coverage`` of the
+    template windows are there; ``same_values`` is false for re-parameterised
+    items.  Null texts hold nothing, and items of fewer than five words are not
+    searched for.  Repeated rows are each reported; null ids stay null.
+
+    Documents are looked up by an item's rarest windows only: so many that a
+    text without any of them cannot reach the coverage.
+    """
+    leaks = _leaks(docs, benchmark, coverage, text_col, item_id, item_text)
+    return (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key")).join(leaks, "text_key")
+            .select(F.col("id").alias(id_col), "item_id", "coverage", "same_values"))
+
 
-    id_kind = docs.schema[id_col].dataType.simpleString()
-    checked = (rows.join(suspects, "text_key").join(different, "item").select(id_col, "item", "text", "item_text")
-               .mapInArrow(verify, f"id {id_kind}, item bigint, coverage double, same_values boolean"))
-    return (checked.join(items.select("item", "item_id"), "item")
-            .select(F.col("id").alias(id_col), F.col("item_id").cast(kind), "coverage", "same_values"))
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, text_col: str = "text",
+                         item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item (see :func:`contaminated`), with all their columns."""
+    leaks = _leaks(docs, benchmark, coverage, text_col, item_id, item_text).select("text_key").distinct()
+    return docs.join(leaks, F.xxhash64(docs[text_col]) == leaks["text_key"], "left_anti")

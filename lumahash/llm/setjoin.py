@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumahash.llm import textbytes as tb
@@ -235,24 +235,12 @@ def _candidates(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
     return links.where("a != b").distinct()
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, recall: float = RECALL,
-                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each document's class of near-duplicates and how many texts it is linked to.
-
-    Returns one row per row of ``docs``: the id, ``class_id`` (the smallest id
-    among all documents connected by links or by equal texts), ``links`` (other
-    different texts with a similarity of at least ``threshold``) and ``copies``
-    (rows with exactly this text, itself included).  Equal texts are one text in
-    the join.  A null text is an empty one; texts without words equal each
-    other; a text of fewer than five words has one shingle.  An id that is null
-    stays null and names no class unless no other id is there.
-
-    A group of near-copies is checked in blocks of 256 texts, so no task holds a
-    whole group and no list of its pairs is made.
-    """
+def _classes(docs: DataFrame, threshold: float, recall: float, id_col: str, text_col: str) -> DataFrame:
+    """One row per different text (``text_key``, its hash): its smallest ``id``,
+    ``cluster_id``, ``class_id``, ``links`` and ``copies``."""
     prepare(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = rows.select("id", F.xxhash64("text").alias("text_key"), "text")
+    rows = rows.select("id", _text_key("text").alias("text_key"), "text")
     signed = rows.select("text_key", "id", "text").mapInArrow(
         _sign, f"text_key bigint, id {docs.schema[id_col].dataType.simpleString()}, samples array<int>")
     texts = materialize(signed.groupBy("text_key").agg(
@@ -282,6 +270,41 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, recal
                .join(counts, "text_key", "left")
                .withColumn("cluster_id", F.coalesce("cluster_id", "text_key")))
     least = classes.groupBy("cluster_id").agg(F.min("id").alias("class_id"))
-    classes = materialize(classes.join(least, "cluster_id")
-                          .select("text_key", "class_id", F.coalesce("links", F.lit(0)).alias("links"), "copies"), "classes")
-    return rows.select(F.col("id").alias(id_col), "text_key").join(classes, "text_key").drop("text_key")
+    return materialize(classes.join(least, "cluster_id").withColumn("links", F.coalesce("links", F.lit(0))), "classes")
+
+
+def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, recall: float = RECALL,
+                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each document's class of near-duplicates and how many texts it is linked to.
+
+    Returns one row per row of ``docs``: the id, ``class_id`` (the smallest id
+    among all documents connected by links or by equal texts), ``links`` (other
+    different texts with a similarity of at least ``threshold``) and ``copies``
+    (rows with exactly this text, itself included).  Equal texts are one text in
+    the join.  A null text is an empty one; texts without words equal each
+    other; a text of fewer than five words has one shingle.  An id that is null
+    stays null and names no class unless no other id is there.
+
+    A group of near-copies is checked in blocks of 256 texts, so no task holds a
+    whole group and no list of its pairs is made.
+    """
+    classes = _classes(docs, threshold, recall, id_col, text_col).select("text_key", "class_id", "links", "copies")
+    rows = docs.select(F.col(id_col).alias("id"), _text_key(text_col).alias("text_key"))
+    return rows.join(classes, "text_key").select(F.col("id").alias(id_col), "class_id", "links", "copies")
+
+
+def one_per_class(docs: DataFrame, threshold: float = SIMILARITY, recall: float = RECALL,
+                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each class of near-duplicates, with all its columns: the one
+    with the smallest id (see :func:`near_duplicate_classes`).  Of rows with
+    that id and equal texts, any one stays."""
+    classes = _classes(docs, threshold, recall, id_col, text_col)
+    first = (classes.groupBy("cluster_id").agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "text_key")).alias("first"))
+             .select(F.col("first.id").alias("id"), F.col("first.text_key").alias("text_key")))
+    copied = materialize(first, "first")
+    kept = docs.join(copied, (_text_key(docs[text_col]) == copied["text_key"]) & docs[id_col].eqNullSafe(copied["id"]))
+    return kept.dropDuplicates(["text_key"]).drop(copied["text_key"], copied["id"])
+
+
+def _text_key(text: str | Column) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
