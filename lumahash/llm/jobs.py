@@ -12,6 +12,8 @@ from lumahash.llm.decontaminate import contaminated
 from lumahash.llm.packing import pack_documents
 from lumahash.llm.setjoin import near_duplicate_classes
 from lumahash.llm.substrings import remove_repeats
+from lumahash.llm.warc import SMALLEST_SHARED, read_records, write_archives
+from lumahash.runtime import materialize, scratch_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +58,22 @@ def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, and how much of it."""
     return contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives, read them back, and report each page's record."""
+    index = write_archives(table(spark, data_dir, "pages"), scratch_path(spark, "archives"))
+    records = read_records(index).select(
+        "page_id", "record_type", "refers_to", "payload_digest", F.octet_length("payload").cast("bigint").alias("size"),
+        F.sha2("payload", 256).alias("read_digest"))
+    records = materialize(records, "records")
+    # A revisit's payload is that of the response with its digest, as read.
+    full = (records.where(f"record_type = 'response' and size >= {SMALLEST_SHARED}")
+            .groupBy(F.col("read_digest").alias("full_digest")).agg(F.max("size").alias("full_size")))
+    revisits = records.where("record_type = 'revisit'").join(
+        materialize(full, "payloads"), F.col("payload_digest") == F.col("full_digest"), "left")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return (records.where("record_type = 'response'")
+            .select("page_id", F.col("size").alias("payload_bytes"), F.col("read_digest").alias("payload_digest"), "record_type", "refers_to")
+            .unionByName(revisits.select("page_id", F.col("full_size").alias("payload_bytes"),
+                                         F.col("full_digest").alias("payload_digest"), "record_type", "refers_to")).select(columns))
