@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lumahash.llm import quality
 from lumahash.llm.decontaminate import contaminated
+from lumahash.llm.neighbours import nearest
 from lumahash.llm.packing import pack_documents
 from lumahash.llm.setjoin import near_duplicate_classes
 from lumahash.llm.substrings import remove_repeats
@@ -77,3 +78,9 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("page_id", F.col("size").alias("payload_bytes"), F.col("read_digest").alias("payload_digest"), "record_type", "refers_to")
             .unionByName(revisits.select("page_id", F.col("full_size").alias("payload_bytes"),
                                          F.col("full_digest").alias("payload_digest"), "record_type", "refers_to")).select(columns))
+
+
+def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"))
