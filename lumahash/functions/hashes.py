@@ -120,14 +120,6 @@ def bits_to_grid(bitstring: str | Column, k: int | Column) -> Column:
     )
 
 
-def hex_band(hex_col: str | Column, band: Column, band_bits: int = 32, nbits: int = 256) -> Column:
-    """Unsigned value of positions band*band_bits .. +band_bits-1 (needs band_bits % 4 == 0
-    and whole-digit hex of nbits bits)."""
-    h = _col(hex_col)
-    digits = band_bits // 4
-    return F.conv(h.substr(band * digits + 1, F.lit(digits)), 16, 10).cast("bigint")
-
-
 def parse_stored_hash(value: str | Column, hash_size: str | Column) -> tuple[Column, Column]:
     """Parse a stored hash written as a printed bit list or as hex.
 

@@ -160,7 +160,7 @@ def band_index(hashes: DataFrame, nbands: int = 8, id_col: str = "picture_id",
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "picture_id",
-                         src: str = "a_id", dst: str = "b_id", max_rounds: int = 200) -> DataFrame:
+                         src: str = "a_id", dst: str = "b_id") -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     Min-label propagation over the edges, each round followed by pointer
@@ -173,7 +173,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "pictur
     und = materialize(und.unionByName(und.select(F.col("v").alias("u"), F.col("u").alias("v"))), "cc_edges")
     labels = materialize(nodes.select(F.col(node).alias("id")).distinct()
                          .withColumn("label", F.col("id")), "cc_labels")
-    for _ in range(max_rounds):
+    while True:     # labels only get smaller, so this ends
         pushed = und.join(labels, und["u"] == labels["id"]).select(F.col("v").alias("id"), "label")
         merged = labels.select("id", "label").unionByName(pushed).groupBy("id").agg(F.min("label").alias("label"))
         hop = merged.select(F.col("id").alias("lid"), F.col("label").alias("label2"))
@@ -185,6 +185,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "pictur
         labels = materialize(jumped, "cc_labels")
         if labels.where("changed").limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge in %d rounds" % max_rounds)
     return labels.select(F.col("id").alias(node), F.col("label").alias("cluster_id"))

@@ -20,24 +20,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_ROWS = 20_000   # rows per key and task before a key is split
-MAX_SALTS = 256     # most tasks one key is spread over
 
 
-def hot_keys(split: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS,
-             max_salts: int = MAX_SALTS) -> DataFrame:
+def hot_keys(split: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame:
     """``keys..., _salts`` for every key with more than hot_rows rows."""
     counts = split.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return counts.where(F.col("_n") > hot_rows).select(
-        *keys, F.least(F.ceil(F.col("_n") / hot_rows), F.lit(max_salts)).cast("int").alias("_salts"))
+        *keys, F.ceil(F.col("_n") / hot_rows).cast("int").alias("_salts"))
 
 
 def salted_join(split: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: str,
-                hot_rows: int = HOT_ROWS, max_salts: int = MAX_SALTS) -> DataFrame:
+                hot_rows: int = HOT_ROWS) -> DataFrame:
     """Inner join of ``split`` and ``other`` on ``keys`` with hot keys spread
     over several tasks.  ``salt_by`` is a column of ``split`` that varies within
     a key (an id); the result has the columns of both sides."""
     keys = list(keys)
-    hot = F.broadcast(hot_keys(split, keys, hot_rows, max_salts))
+    hot = F.broadcast(hot_keys(split, keys, hot_rows))
     left = (split.join(hot, keys, "left")
             .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
                         .otherwise(F.pmod(F.xxhash64(F.col(salt_by)), F.col("_salts")).cast("int")))

@@ -3,6 +3,8 @@ sweeps and exports over the decoded ``pictures`` table."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,11 +35,8 @@ def validate_pictures(spark: SparkSession, data_dir: str, out_path: str | None =
     pics = read_table(spark, data_dir, "pictures")
     checked = pics.withColumn("reason", image_reason("image"))
     root = out_path or scratch_path(spark, "validated")
-    sinks.split_write(checked, "reason", root + "/clean", root + "/quarantine")
-    clean = spark.read.schema(checked.schema).parquet(root + "/clean")
-    quarantine = spark.read.schema(checked.schema).parquet(root + "/quarantine")
-    return (clean.unionByName(quarantine)
-            .select("picture_id", F.col("reason").isNull().alias("valid"), "reason"))
+    out = sinks.split_write(checked, "reason", root)
+    return out.select("picture_id", F.col("reason").isNull().alias("valid"), "reason")
 
 
 def image_dimension_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,15 +279,24 @@ def daily_fingerprint_backfill(spark: SparkSession, data_dir: str, days=None,
     re-running a day, or running after a failed run, gives the same table.
     """
     prepare(spark)
-    pics = (read_table(spark, data_dir, "pictures")
-            .select("picture_id", F.to_date("ingested_at").alias("ingest_day"), "image"))
+    pics = read_table(spark, data_dir, "pictures")
     if days is not None:
-        pics = pics.where(F.col("ingest_day").cast("string").isin([str(d) for d in days]))
-    hashed = hashing.hash_images(pics, keys=("picture_id", "ingest_day"), with_words=False)
+        starts = [datetime.date.fromisoformat(str(d)[:10]) for d in days]
+        within = F.lit(False)
+        for day in starts:      # ranges of the stored column reach the file scan
+            first, after = (F.lit(d.isoformat()).cast("timestamp_ntz") for d in (day, day + datetime.timedelta(1)))
+            within = within | ((F.col("ingested_at") >= first) & (F.col("ingested_at") < after))
+        pics = pics.where(within)
+    pics = pics.select("picture_id", F.to_date("ingested_at").alias("ingest_day"), "image")
+    hashed = (hashing.hash_images(pics, keys=("picture_id", "ingest_day"), with_words=False)
+              .select("picture_id", "hash_hex", "error", "ingest_day"))
+    if days is not None and starts:
+        # A row without picture replaces the partition of a chosen day that has no rows any more.
+        hashed = hashed.unionByName(spark.createDataFrame([(None, None, None, d) for d in starts], hashed.schema))
     path = out_path or scratch_path(spark, "daily_fingerprints")
-    sinks.write_overwrite_partitions(hashed.select("picture_id", "hash_hex", "error", "ingest_day"),
-                                     path, "ingest_day")
-    return spark.read.parquet(path).select("picture_id", "ingest_day", "hash_hex", "error")
+    sinks.write_overwrite_partitions(hashed.hint("rebalance", "ingest_day"), path, "ingest_day")
+    return (spark.read.parquet(path).where("picture_id is not null")
+            .select("picture_id", "ingest_day", "hash_hex", "error"))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,10 +37,7 @@ def validate_file_events(spark: SparkSession, data_dir: str, out_path: str | Non
     prepare(spark)
     events = distinct_events(read_table(spark, data_dir, "file_events")).withColumn("reason", event_reason())
     root = out_path or scratch_path(spark, "event_checks")
-    sinks.split_write(events, "reason", root + "/clean", root + "/quarantine")
-    schema = events.schema
-    out = spark.read.schema(schema).parquet(root + "/clean").unionByName(
-        spark.read.schema(schema).parquet(root + "/quarantine"))
+    out = sinks.split_write(events, "reason", root)
     return out.select("event_id", F.col("reason").isNull().alias("valid"), "reason")
 
 

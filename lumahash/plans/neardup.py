@@ -36,12 +36,25 @@ def approx_near_duplicate_pairs(spark: SparkSession, data_dir: str, t: int = NEA
     return neardup.near_duplicate_pairs(_hashes(spark, data_dir), t, nbands=nbands, words_col="hash")
 
 
+def _distinct(hashes: DataFrame) -> DataFrame:
+    """One row per different hash, named by its smallest picture id."""
+    return materialize(hashes.groupBy("hash_hex").agg(F.min("picture_id").alias("first_id"), F.first("hash").alias("hash")),
+                       "distinct_hashes")
+
+
 def _clusters(spark: SparkSession, data_dir: str, t: int, keys=("picture_id",)):
+    """Clusters are found among distinct hashes; copies join their hash afterwards."""
     hashes = _hashes(spark, data_dir, keys)
-    pairs = materialize(neardup.near_duplicate_pairs(hashes, t, words_col="hash"), "near_pairs")
-    labels = neardup.connected_components(hashes.select("picture_id"), pairs)
-    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return hashes, labels.join(sizes, "cluster_id").select("picture_id", "cluster_id", "cluster_size")
+    distinct = _distinct(hashes)
+    close = neardup.hash_pairs_within(distinct, t, words_col="hash")
+    ids = distinct.select("hash_hex", "first_id")
+    edges = (close.join(ids.toDF("h1", "a_id"), "h1").join(ids.toDF("h2", "b_id"), "h2").select("a_id", "b_id"))
+    labels = neardup.connected_components(ids.select(F.col("first_id").alias("picture_id")), edges)
+    named = materialize(ids.join(labels.withColumnRenamed("picture_id", "first_id"), "first_id")
+                        .select("hash_hex", "cluster_id"), "hash_clusters")
+    members = hashes.select("picture_id", "hash_hex").join(named, "hash_hex").select("picture_id", "cluster_id")
+    sizes = members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return hashes, members.join(sizes, "cluster_id").select("picture_id", "cluster_id", "cluster_size")
 
 
 def near_duplicate_clusters(spark: SparkSession, data_dir: str, t: int = NEAR_T) -> DataFrame:
@@ -75,17 +88,18 @@ def cross_album_reposts(spark: SparkSession, data_dir: str, t: int = NEAR_T) ->
     """Near-duplicate pairs across two different known albums, per album pair."""
     prepare(spark)
     hashes = _hashes(spark, data_dir, keys=("picture_id", "album_id"))
-    pairs = neardup.near_duplicate_pairs(hashes, t, words_col="hash")
     albums = read_table(spark, data_dir, "albums").select("album_id")
-    placed = hashes.select("picture_id", "album_id").join(albums, "album_id", "left_semi")
-    a = placed.select(F.col("picture_id").alias("a_id"), F.col("album_id").alias("album_1"))
-    b = placed.select(F.col("picture_id").alias("b_id"), F.col("album_id").alias("album_2"))
-    return (pairs.join(a, "a_id").join(b, "b_id")
-            .where(F.col("album_1") != F.col("album_2"))
-            .select(F.least("album_1", "album_2").alias("album_a"), F.greatest("album_1", "album_2").alias("album_b"),
-                    "distance")
-            .groupBy("album_a", "album_b")
-            .agg(F.count(F.lit(1)).alias("n_pairs"), F.min("distance").alias("min_distance")))
+    # Pictures are counted per hash and album, and the counts multiplied.
+    placed = materialize(hashes.join(albums, "album_id", "left_semi").groupBy("hash_hex", "album_id")
+                         .agg(F.count(F.lit(1)).alias("n")), "placed")
+    a, b = placed.toDF("h1", "album_1", "n1"), placed.toDF("h2", "album_2", "n2")
+    close = neardup.hash_pairs_within(_distinct(hashes), t, words_col="hash")
+    across = close.join(a, "h1").join(b, "h2").where(F.col("album_1") != F.col("album_2"))
+    same = a.join(b, (F.col("h1") == F.col("h2")) & (F.col("album_1") < F.col("album_2"))).withColumn("distance", F.lit(0))
+    columns = [F.least("album_1", "album_2").alias("album_a"), F.greatest("album_1", "album_2").alias("album_b"),
+               (F.col("n1") * F.col("n2")).alias("n"), "distance"]
+    return (across.select(*columns).unionByName(same.select(*columns)).groupBy("album_a", "album_b")
+            .agg(F.sum("n").alias("n_pairs"), F.min("distance").alias("min_distance")))
 
 
 def hash_band_index(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -101,14 +115,22 @@ def hash_band_index(spark: SparkSession, data_dir: str, out_path: str | None = N
 def nearest_neighbours_within(spark: SparkSession, data_dir: str, k: int = 5, t: int = NEAR_T) -> DataFrame:
     """For every valid picture, its k most similar other pictures among those
     within t bits (ties by smaller id): ``picture_id, rank, neighbour_id,
-    distance``.  Exact, from the near-duplicate pairs seen from both ends;
+    distance``.  Exact, and ranked per distinct hash before pictures join;
     pictures with no neighbour within t have no rows."""
     from pyspark.sql import Window
 
     prepare(spark)
-    pairs = neardup.near_duplicate_pairs(_hashes(spark, data_dir), t, words_col="hash")
-    both = pairs.select(F.col("a_id").alias("picture_id"), F.col("b_id").alias("neighbour_id"), "distance") \
-        .unionByName(pairs.select(F.col("b_id").alias("picture_id"), F.col("a_id").alias("neighbour_id"), "distance"))
-    order = Window.partitionBy("picture_id").orderBy("distance", "neighbour_id")
-    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("picture_id", "rank", "neighbour_id", "distance"))
+    hashes = _hashes(spark, data_dir)
+    ranked = lambda by, *order: F.row_number().over(Window.partitionBy(by).orderBy(*order))
+    # The k + 1 smallest ids of a hash stand for all its pictures: no picture needs more of them.
+    few = (hashes.select("hash_hex", F.col("picture_id").alias("neighbour_id"))
+           .withColumn("n", ranked("hash_hex", "neighbour_id")).where(F.col("n") <= k + 1).drop("n"))
+    few = materialize(few, "few_per_hash")
+    close = materialize(neardup.hash_pairs_within(_distinct(hashes), t, words_col="hash"), "close_hashes")
+    both = close.select("h1", "h2", "distance").unionByName(close.select(F.col("h2").alias("h1"), F.col("h1").alias("h2"), "distance"))
+    near = (both.join(few.withColumnRenamed("hash_hex", "h2"), "h2").select(F.col("h1").alias("hash_hex"), "neighbour_id", "distance")
+            .unionByName(few.withColumn("distance", F.lit(0))))
+    near = near.withColumn("n", ranked("hash_hex", "distance", "neighbour_id")).where(F.col("n") <= k + 1).drop("n")
+    return (hashes.select("picture_id", "hash_hex").join(materialize(near, "near_hashes"), "hash_hex")
+            .where("picture_id != neighbour_id").withColumn("rank", ranked("picture_id", "distance", "neighbour_id"))
+            .where(F.col("rank") <= k).select("picture_id", "rank", "neighbour_id", "distance"))

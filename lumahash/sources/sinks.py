@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 # is checked, not guessed.
 MAX_BROADCAST_KEYS = 2_000_000
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": ""}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def semi_join_keys(big: DataFrame, keys: DataFrame, on: str | list[str],
@@ -45,7 +46,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
 
 
 def write_overwrite_partitions(df: DataFrame, path: str, partition_by: str | list[str]) -> None:
@@ -57,16 +58,13 @@ def write_overwrite_partitions(df: DataFrame, path: str, partition_by: str | lis
      .partitionBy(*cols).parquet(path))
 
 
-def split_write(df: DataFrame, reason: str, clean_path: str, quarantine_path: str) -> None:
-    """Write rows with a null ``reason`` to ``clean_path`` and the others to
-    ``quarantine_path`` in one pass over the input."""
+def split_write(df: DataFrame, reason: str, path: str) -> DataFrame:
+    """Write rows with a null ``reason`` to the partition ``split_status=clean``
+    of the table at ``path`` and the others to ``split_status=quarantine``, in one
+    pass, in place of what an earlier run left there.  Returns the table."""
     staged = df.withColumn("split_status", F.when(F.col(reason).isNull(), "clean").otherwise("quarantine"))
-    root = clean_path.rstrip("/") + "__split"
-    staged.write.mode("overwrite").partitionBy("split_status").parquet(root)
-    spark = df.sparkSession
-    _move(spark, root + "/split_status=clean", clean_path)
-    _move(spark, root + "/split_status=quarantine", quarantine_path)
-    _delete(spark, root)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split_status").parquet(path)
+    return df.sparkSession.read.schema(staged.schema).parquet(path)
 
 
 def _delete(spark: SparkSession, path: str) -> None:
@@ -75,20 +73,6 @@ def _delete(spark: SparkSession, path: str) -> None:
     jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
-def _move(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename a folder on its Hadoop file system (creates an empty target when
-    the source is missing, i.e. no rows of that kind)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_path = jvm.org.apache.hadoop.fs.Path(src)
-    dst_path = jvm.org.apache.hadoop.fs.Path(dst)
-    fs = src_path.getFileSystem(conf)
-    if fs.exists(src_path):
-        fs.rename(src_path, dst_path)
-    else:
-        fs.mkdirs(dst_path)
-
-
 def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
                  order: list[str], buckets: int = 16, bucket_by: list[str] | None = None) -> DataFrame:
     """Upsert ``updates`` into the table at ``path`` by ``keys``.

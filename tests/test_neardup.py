@@ -110,7 +110,7 @@ def test_salted_join_keeps_every_pair_once(spark):
     # A made-up hot key (3000 rows) and a cold one, split with a low threshold.
     left = spark.createDataFrame([(i, "hot" if i < 3000 else "cold%d" % (i % 7)) for i in range(3100)], "id1 long, k string")
     right = spark.createDataFrame([(j, "hot" if j < 40 else "cold%d" % (j % 7)) for j in range(60)], "id2 long, k string")
-    got = salted_join(left, right, ["k"], salt_by="id1", hot_rows=100, max_salts=16)
+    got = salted_join(left, right, ["k"], salt_by="id1", hot_rows=100)
     plain = left.join(right, "k")
     assert got.count() == plain.count()
     assert sorted(got.select("id1", "id2").collect()) == sorted(plain.select("id1", "id2").collect())
@@ -121,6 +121,6 @@ def test_pairs_exact_with_hot_hash_split(spark, hashes, monkeypatch):
 
     items, df = hashes
     monkeypatch.setattr(skew, "HOT_ROWS", 5)
-    monkeypatch.setattr(skew.salted_join, "__defaults__", (5, 8))
+    monkeypatch.setattr(skew.salted_join, "__defaults__", (5,))
     got = [tuple(r) for r in neardup.near_duplicate_pairs(df, 8).collect()]
     assert len(got) == len(set(got)) and set(got) == brute_pairs(items, 8)
