@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,16 +39,14 @@ def is_hidden_name(c: str | Column) -> Column:
     return name.startswith("_") | name.startswith(".")
 
 
-@F.pandas_udf(T.StringType())
-def _nfc(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+@F.arrow_udf(T.StringType())
+def _nfc(text: pa.Array) -> pa.Array:
+    return pc.utf8_normalize(text, form="NFC")
 
 
 def nfc(c: str | Column) -> Column:
-    """Unicode NFC form.  Strings that are already NFC (checked in the JVM by
-    their being pure ASCII) skip the Python round trip."""
-    col = _col(c)
-    return F.when(col.rlike(r"^[\x00-\x7f]*$"), col).otherwise(_nfc(col))
+    """Unicode NFC form, computed on whole Arrow batches."""
+    return _nfc(_col(c))
 
 
 def glob_to_regex(glob: str) -> str:

@@ -7,6 +7,7 @@ There is no shuffle inside; callers join or aggregate on the small outputs.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 import numpy as np
@@ -236,8 +237,6 @@ def hash_with_content(
 
     Returns ``keys..., hash_hex, content, error``; ``content`` is the 32-byte digest.
     """
-    import hashlib
-
     _check_profile(profile)
     std = image_input(df, keys, image)
     out = T.StructType([
@@ -248,13 +247,24 @@ def hash_with_content(
 
     def per_image(rgb):
         bits = im.hash_bits(rgb, profile, hash_size, max_side)
-        digest = hashlib.sha256(b"%d:%d:" % rgb.shape[:2])
-        digest.update(np.ascontiguousarray(rgb).tobytes())
-        return [(im.bits_to_hex(bits), digest.digest(), None)]
+        return [(im.bits_to_hex(bits), _content_digest(rgb), None)]
 
     return map_pixels(std, keys, out, per_image, lambda reason: [(None, None, reason)])
 
 
+def _content_digest(rgb: np.ndarray) -> bytes:
+    digest = hashlib.sha256(b"%d:%d:" % rgb.shape[:2])
+    digest.update(np.ascontiguousarray(rgb))
+    return digest.digest()
+
+
+def content_digests(df: DataFrame, keys: Sequence[str] = ("picture_id",), image: str = "image") -> DataFrame:
+    """``keys..., content``: the digest of :func:`hash_with_content` alone, of
+    every valid picture, without any perceptual hashing."""
+    out = T.StructType([T.StructField("content", T.BinaryType())])
+    return map_pixels(image_input(df, keys, image), keys, out, lambda rgb: [(_content_digest(rgb),)])
+
+
 def hash_algorithms(df: DataFrame, keys: Sequence[str] = ("picture_id",), image: str = "image") -> DataFrame:
     """256-bit hashes from one pass over the pixels: ``precise``, ``fast``,
     ``average`` and ``difference``, plus ``precise_mirror`` (the precise hash

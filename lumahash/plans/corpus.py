@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,8 +123,8 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_identical_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of pictures with the same RGB content (grey equals its R = G = B twin)."""
     prepare(spark)
-    hashed = _hashes_with_content(spark, data_dir)
-    return (hashed.groupBy("content").agg(
+    digests = hashing.content_digests(read_table(spark, data_dir, "pictures").select("picture_id", "image"))
+    return (digests.groupBy("content").agg(
         F.min("picture_id").alias("group_id"),
         F.array_sort(F.collect_list("picture_id")).alias("picture_ids"),
         F.count(F.lit(1)).alias("n"))
@@ -145,12 +147,19 @@ def hash_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def bit_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of ones at each of the 256 positions over all valid hashes."""
     prepare(spark)
-    hashes = precise_hashes(spark, data_dir)
-    bits = hashes.select(F.posexplode(H.hex_to_bits("hash_hex", 256)).alias("position", "bit"))
-    counts = bits.groupBy("position").agg(F.sum("bit").cast("long").alias("ones"), F.count(F.lit(1)).alias("n"))
+
+    def count(batches):     # one row per position and batch, not per position and picture
+        for batch in batches:
+            packed = np.frombuffer(bytes.fromhex("".join(batch.column(0).to_pylist())), np.uint8)
+            bits = np.unpackbits(packed.reshape(-1, 32), axis=1)
+            yield pa.RecordBatch.from_pydict({
+                "position": np.arange(256, dtype=np.int32), "ones": bits.sum(0, dtype=np.int64),
+                "n": np.full(256, len(bits), np.int64)})
+
+    partial = precise_hashes(spark, data_dir).select("hash_hex").mapInArrow(count, "position int, ones long, n long")
+    counts = partial.groupBy("position").agg(F.sum("ones").alias("ones"), F.sum("n").alias("n"))
     positions = spark.range(256).select(F.col("id").cast("int").alias("position"))
-    return (positions.join(F.broadcast(counts.withColumn("position", F.col("position").cast("int"))),
-                           "position", "left")
+    return (positions.join(F.broadcast(counts), "position", "left")
             .select("position", F.coalesce("ones", F.lit(0)).cast("long").alias("ones"),
                     F.coalesce("n", F.lit(0)).cast("long").alias("n"))
             .withColumn("share", F.when(F.col("n") > 0, F.col("ones") / F.col("n"))))

@@ -122,7 +122,8 @@ def reconcile_fingerprints(spark: SparkSession, data_dir: str, report_path: str
     prepare(spark)
     pics = read_table(spark, data_dir, "pictures").select("picture_id", "ingested_at", "image")
     latest = _latest_by_origin(pics)
-    hashed = hashing.hash_images(pics.select("picture_id", "image"), with_words=False)
+    hashed = hashing.hash_images(sinks.semi_join_keys(pics.select("picture_id", "image"), latest, "picture_id"),
+                                 with_words=False)
     actual = latest.join(hashed.select("picture_id", F.col("hash_hex").alias("actual")), "picture_id", "left")
     expected = (latest_reference_rows(parse_reference_hashes(read_table(spark, data_dir, "reference_hashes")))
                 .where((F.col("profile") == "precise") & (F.col("hash_size") == 16))

@@ -14,12 +14,15 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _lock = threading.Lock()
 _shipped: set[str] = set()
 _local_scratch: dict[str, str] = {}
+_scope = threading.local()     # .made: folders named in the open temporary_tables block
 
 PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 
@@ -82,7 +85,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint root for one run of a job."""
-    return "%s/lumahash-%s-%s" % (checkpoint_root(spark).rstrip("/"), name, uuid.uuid4().hex[:12])
+    path = "%s/lumahash-%s-%s" % (checkpoint_root(spark).rstrip("/"), name, uuid.uuid4().hex[:12])
+    if getattr(_scope, "made", None) is not None:
+        _scope.made.append(path)
+    return path
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made earlier in the same run."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, the folders that :func:`scratch_path` and
+    :func:`materialize` made in it.  Results must be written elsewhere by then."""
+    outer, _scope.made = getattr(_scope, "made", None), []
+    try:
+        yield
+    finally:
+        made, _scope.made = _scope.made, outer
+        for path in made:
+            delete_folder(spark, path)
 
 
 def prepare(spark: SparkSession) -> SparkSession:

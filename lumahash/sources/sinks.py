@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lumahash.runtime import delete_folder
+
 # Largest key set broadcast to a join without a shuffle.  Above it the join
 # shuffles normally; the count that decides is computed first, so the bound
 # is checked, not guessed.
@@ -67,12 +69,6 @@ def split_write(df: DataFrame, reason: str, path: str) -> DataFrame:
     return df.sparkSession.read.schema(staged.schema).parquet(path)
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder this module created earlier in the same call."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
-
-
 def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
                  order: list[str], buckets: int = 16, bucket_by: list[str] | None = None) -> DataFrame:
     """Upsert ``updates`` into the table at ``path`` by ``keys``.
@@ -106,7 +102,7 @@ def _merge(spark, path, updates, keys, order, buckets, bucket_by):
     tmp = scratch_for(spark, path)
     result.write.mode("overwrite").parquet(tmp)
     write_overwrite_partitions(spark.read.parquet(tmp), path, "bucket")
-    _delete(spark, tmp)
+    delete_folder(spark, tmp)
     return spark.read.parquet(path), touched
 
 
@@ -130,7 +126,7 @@ def upsert_and_summarise(spark: SparkSession, rows_path: str, summary_path: str,
         tmp = scratch_for(spark, summary_path)
         summary.write.mode("overwrite").parquet(tmp)
         write_overwrite_partitions(spark.read.parquet(tmp), summary_path, "bucket")
-        _delete(spark, tmp)
+        delete_folder(spark, tmp)
     return spark.read.parquet(summary_path)
 
 

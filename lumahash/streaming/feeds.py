@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumahash.operators import hashing, neardup
-from lumahash.runtime import materialize, prepare, scratch_path
+from lumahash.runtime import materialize, prepare, scratch_path, temporary_tables
 from lumahash.sources import sinks
 from lumahash.sources.tables import SCHEMAS, table_path
 
@@ -199,7 +199,11 @@ def incremental_fingerprints(spark: SparkSession, data_dir: str, root: str | Non
             "hash_hex", F.when(F.col("action") != "deleted", F.col("hash_hex")))
         sinks.merge_by_key(spark, table, rows, ["path"], ["event_time", "event_id"])
 
-    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", root + "/checkpoint")
+    def write_and_clean(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(spark):
+            write(batch, batch_id)
+
+    writer = events.writeStream.foreachBatch(write_and_clean).option("checkpointLocation", root + "/checkpoint")
     running = _run(writer, trigger)
     if running is not None:
         return running
@@ -290,7 +294,11 @@ def stream_near_duplicate_alerts(spark: SparkSession, data_dir: str, root: str |
                             .otherwise(F.col("q_id")).alias("later_id")))
         oriented.write.mode("overwrite").parquet(_batch_dir(root + "/pairs", batch_id))
 
-    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", root + "/checkpoint")
+    def write_and_clean(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(spark):
+            write(batch, batch_id)
+
+    writer = events.writeStream.foreachBatch(write_and_clean).option("checkpointLocation", root + "/checkpoint")
     running = _run(writer, trigger)
     if running is not None:
         return running

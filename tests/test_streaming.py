@@ -23,7 +23,9 @@ def feed_dir(sf001, tmp_path_factory):
     out = tmp_path_factory.mktemp("feed")
     step = (table.num_rows + 3) // 4
     for i in range(4):
-        pq.write_table(table.slice(i * step, step), os.path.join(out, "part-%d.parquet" % i))
+        part = os.path.join(out, "part-%d.parquet" % i)
+        pq.write_table(table.slice(i * step, step), part)
+        os.utime(part, (1_700_000_000 + i, 1_700_000_000 + i))     # files are read in the order of their times
     return str(out)
 
 
