@@ -2,9 +2,10 @@
 
 NN-descent: a neighbour of a neighbour is probably a neighbour.  Every vector
 starts with a few guesses; in each round the members of each neighbourhood are
-compared with each other and every vector keeps the nearest it has heard of.
-Queries walk the finished graph greedily: they visit the neighbours of the best
-vectors found so far until nothing better turns up.
+compared with each other and every vector keeps the nearest it has heard of,
+until the lists hardly change.  Queries walk the finished graph greedily: they
+visit the neighbours of the best vectors found so far until all of these have
+been visited.
 
 Rounds move vectors in one byte per component.  Final scores are taken from the
 original vectors in double precision.
@@ -13,6 +14,7 @@ original vectors in double precision.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,10 @@ from pyspark.sql import functions as F
 from lumahash.runtime import materialize, prepare
 
 DEGREE = 24         # neighbours kept per vector
-ROUNDS = 6
+SETTLED = 0.001     # share of new neighbours in a round that ends the search for more
 CHUNK = 512         # vectors compared for the first guesses
 TOLD = 4            # news that a member of a neighbourhood gets from each
 BEAM = 250          # best vectors that a query keeps and visits
-HOPS = 5            # steps of the walk
 CHECKED = 100       # best vectors of the walk that are scored exactly
 
 _LISTS = "node bigint, near array<bigint>, score array<float>"
@@ -138,7 +139,15 @@ def _neighbourhoods(graph: DataFrame, seed: int) -> DataFrame:
     return ahead.unionByName(back).distinct()
 
 
-def neighbour_graph(codes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def _settled(graph: DataFrame, before: DataFrame) -> bool:
+    """Whether hardly any neighbour in ``graph`` was not there ``before``."""
+    both = graph.join(before.select("node", F.col("near").alias("old")), "node", "left")
+    new = F.size(F.array_except("near", F.expr("coalesce(old, array())")))
+    new, listed = both.agg(F.coalesce(F.sum(new), F.lit(0)), F.coalesce(F.sum(F.size("near")), F.lit(0))).first()
+    return new <= SETTLED * listed
+
+
+def neighbour_graph(codes: DataFrame) -> DataFrame:
     """``node, near, score`` from ``node, code``: each vector's nearest found."""
     guesses = None
     for seed in range(3):
@@ -151,14 +160,15 @@ def neighbour_graph(codes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
                 .sortWithinPartitions("place").select("node", "code").mapInArrow(_first_guesses, _LISTS))
         guesses = near if guesses is None else guesses.unionByName(near)
     graph = materialize(_gathered(guesses, DEGREE), "graph")
-    for turn in range(rounds):
+    for turn in count():
         known = codes.join(graph.select("node", F.when(F.size("near") >= DEGREE, F.element_at("score", -1))
                                         .otherwise(F.lit(-2.0)).cast("float").alias("worst")), "node", "left")
         known = known.select(F.col("node").alias("member"), F.coalesce("worst", F.lit(-2.0).cast("float")).alias("worst"), "code")
         met = _neighbourhoods(graph, turn).join(known, "member").select("node", "member", "worst", "code")
         news = met.repartition("node").sortWithinPartitions("node").mapInArrow(_introduce, _LISTS)
-        graph = materialize(_gathered(graph.unionByName(news), DEGREE), "graph")
-    return graph
+        before, graph = graph, materialize(_gathered(graph.unionByName(news), DEGREE), "graph")
+        if _settled(graph, before):
+            return graph
 
 
 def _visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,21 +186,22 @@ def _visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def search(queries: DataFrame, codes: DataFrame, graph: DataFrame) -> DataFrame:
     """Walk the graph from each query's own node: ``node, near, score`` with
     the best vectors found.  ``queries`` has ``node, code``."""
-    around = (_neighbourhoods(graph, ROUNDS).join(codes.withColumnRenamed("node", "member"), "member")
+    around = (_neighbourhoods(graph, -1).join(codes.withColumnRenamed("node", "member"), "member")
               .groupBy("node").agg(F.collect_list("member").alias("members"), F.collect_list("code").alias("codes")))
     around = materialize(around, "neighbourhoods")     # each has about 2 * DEGREE members
     best = materialize(queries.select("node", F.array("node").alias("near"), F.array(F.lit(1.0).cast("float")).alias("score")), "best")
     visited = None
-    for _ in range(HOPS):
+    while True:
         ahead = best.select("node", F.explode("near").alias("at"))
         if visited is not None:
             ahead = ahead.join(visited, ["node", "at"], "left_anti")
         ahead = materialize(ahead, "ahead")
+        if ahead.isEmpty():
+            return best
         visited = ahead if visited is None else visited.unionByName(ahead)
         seen = (ahead.join(queries, "node").join(around.withColumnRenamed("node", "at"), "at")
                 .select("node", "code", "members", "codes").mapInArrow(_visit, _LISTS))
         best = materialize(_gathered(best.unionByName(seen), BEAM), "best")
-    return best
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id",

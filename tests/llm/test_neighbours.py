@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 
 from lumahash.llm import neighbours
 
@@ -18,11 +17,6 @@ def exact(rows, queries, k=5):
     return out
 
 
-@pytest.fixture(autouse=True)
-def fewer_rounds(monkeypatch):
-    monkeypatch.setattr(neighbours, "HOPS", 2)
-
-
 def test_recall_ties_and_unusable_vectors(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(size=16).astype(np.float32).tolist()) for i in range(900)]
@@ -43,3 +37,12 @@ def test_few_rows_give_all_candidates(spark):
     got = sorted((r["query_id"], r["rank"], r["vec_id"]) for r in neighbours.nearest(table, table.where("vec_id = 1")).collect())
     assert got == [(1, 1, 2), (1, 2, 3)]
     assert neighbours.nearest(table.limit(0), table).count() == 0
+
+
+def test_walk_goes_on_until_nothing_is_left_to_visit(spark):
+    angle = np.arange(9) * 0.1
+    codes = neighbours._pack(np.stack([np.cos(angle), np.sin(angle)], axis=1))
+    codes = spark.createDataFrame([(i, bytearray(code)) for i, code in enumerate(codes)], "node bigint, code binary")
+    chain = spark.createDataFrame([(i, [i + 1], [0.9]) for i in range(8)], "node bigint, near array<bigint>, score array<float>")
+    found = neighbours.search(codes.where("node = 0"), codes, chain).first()
+    assert found["near"] == list(range(9))
