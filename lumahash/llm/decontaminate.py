@@ -2,7 +2,9 @@
 
 Numbers, names and units become typed placeholders, so "Ann walks 3 km" and
 "Tom walks 8 miles" read alike.  Documents meet benchmark items on hashes of
-template windows.  A match counts only where the placeholders are filled
+template windows.  Capitals may be names or not, and a copy may have lost them,
+so each window is also looked up with capitalised words as plain words.  A match
+counts only where the placeholders are filled
 consistently: wherever the item has one value, the document has one value too,
 and different values stay different.
 """
@@ -32,8 +34,6 @@ _WORD = np.zeros(256, dtype=bool)
 _WORD[48:58] = _WORD[65:91] = _WORD[97:123] = _WORD[128:] = True
 _DIGIT = np.zeros(256, dtype=np.int64)
 _DIGIT[48:58] = 1
-_STOP = np.zeros(256, dtype=np.int64)
-_STOP[[ord(c) for c in ".!?:\n"]] = 1
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _NUMBER, _NAME, _UNIT = 1, 2, 3
@@ -51,65 +51,65 @@ def _lower(data: np.ndarray) -> np.ndarray:
     return lower
 
 
-def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``tokens, values, slots, bounds`` of a block of texts: template tokens,
-    the words they stand for, which are placeholders, and the rows' bounds.
+def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """``readings, values, slots, bounds`` of a block of texts: template tokens
+    with names as placeholders and with names as words, the words they stand
+    for, which can be placeholders, and the rows' bounds.
 
     A number is all digits; a unit is a known unit after a number; a name
-    starts with one capital letter and does not begin a sentence.  Otherwise case
-    does not count.
+    starts with one capital letter, wherever it stands, since a name may begin a
+    sentence.  Otherwise neither case nor what separates the words counts.
     """
     begin, stop, bounds = tb.runs(_WORD[data], offsets)
     values = tb.run_hashes(_lower(data), begin, stop)
     if not len(begin):
-        return values, values, np.zeros(0, dtype=bool), bounds
+        return [values, values], values, np.zeros(0, dtype=bool), bounds
     digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
-    stops = np.concatenate([[0], np.cumsum(_STOP[data])])
     first = np.zeros(len(begin), dtype=bool)
     first[bounds[:-1][np.diff(bounds) > 0]] = True
-    before = np.concatenate([[0], stop[:-1]])
-    opens = first | (stops[begin] > stops[before])
     number = digits[stop] - digits[begin] == stop - begin
     second = data[np.minimum(begin + 1, stop - 1)]
-    name = (data[begin] >= 65) & (data[begin] <= 90) & (second >= 97) & (second <= 122) & ~opens
     unit = np.isin(values, _UNIT_HASHES) & np.concatenate([[False], number[:-1]]) & ~first
-    tokens = values.copy()
-    tokens[number], tokens[name], tokens[unit] = _NUMBER, _NAME, _UNIT
-    return tokens, values, number | name | unit, bounds
+    name = (data[begin] >= 65) & (data[begin] <= 90) & (second >= 97) & (second <= 122) & ~unit
+    words = values.copy()
+    words[number], words[unit] = _NUMBER, _UNIT
+    return [np.where(name, np.uint64(_NAME), words), words], values, number | name | unit, bounds
 
 
 def _item_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, data, offsets in tb.blocks(batch.column(1)):
-            tokens, _, _, bounds = templates(data, offsets)
+            readings, _, _, bounds = templates(data, offsets)
             start, row = tb.starts_within(bounds, WINDOW)
-            found = tb.gram_hashes(tokens, WINDOW)[start] if len(start) else np.zeros(0, np.uint64)
-            yield pa.record_batch([batch.column(0).take(pa.array(first + row)), pa.array(found.view(np.int64)),
-                                   pa.array(start - bounds[:-1][row])], names=["item_id", "template", "place"])
+            for tokens in readings:
+                found = tb.gram_hashes(tokens, WINDOW)[start] if len(start) else np.zeros(0, np.uint64)
+                yield pa.record_batch([batch.column(0).take(pa.array(first + row)), pa.array(found.view(np.int64)),
+                                       pa.array(start - bounds[:-1][row])], names=["item_id", "template", "place"])
 
 
 def covered(text: np.ndarray, item: np.ndarray, threshold: float = 0.0) -> tuple[float, bool]:
     """Share of an item's template windows that a text holds with consistent
     placeholders, and whether their values are the item's own."""
-    parts = []
-    for data in (text, item):
-        tokens, values, slots, _ = templates(data, np.array([0, len(data)]))
-        parts.append((tb.gram_hashes(tokens, WINDOW), values, slots))
-    (grams, values, _), (wanted, own, slots) = parts
-    if not len(wanted) or not len(grams):
+    readings, values, _, _ = templates(text, np.array([0, len(text)]))
+    items, own, slots, _ = templates(item, np.array([0, len(item)]))
+    n = len(own) - WINDOW + 1
+    if n < 1 or len(values) < WINDOW:
         return 0.0, False
-    order = np.argsort(grams, kind="stable")
-    low, high = (np.searchsorted(grams[order], wanted, side) for side in ("left", "right"))
-    window = np.repeat(np.arange(len(wanted)), high - low)
-    place = order[tb.ranges(low, high - low)]
+    pairs = []
+    for tokens, sought in zip(readings, items):
+        grams, wanted = tb.gram_hashes(tokens, WINDOW), tb.gram_hashes(sought, WINDOW)
+        order = np.argsort(grams, kind="stable")
+        low, high = (np.searchsorted(grams[order], wanted, side) for side in ("left", "right"))
+        pairs.append(order[tb.ranges(low, high - low)] * n + np.repeat(np.arange(n), high - low))
+    place, window = np.divmod(np.unique(np.concatenate(pairs)), n)
     if not len(window):
         return 0.0, False
     best, same = 0.0, False
     # The item may stand in several places; each gets the matches around it.
     shifts, votes = np.unique(place - window, return_counts=True)
     for shift in shifts[np.argsort(-votes, kind="stable")]:
-        near = np.abs(place - window - shift) <= len(wanted)
-        if len(np.unique(window[near])) <= max(best, threshold - 1e-9) * len(wanted):
+        near = np.abs(place - window - shift) <= n
+        if len(np.unique(window[near])) <= max(best, threshold - 1e-9) * n:
             continue
         rank = np.lexsort((np.abs(place - window - shift)[near], window[near]))
         w, p = window[near][rank], place[near][rank]
@@ -120,7 +120,7 @@ def covered(text: np.ndarray, item: np.ndarray, threshold: float = 0.0) -> tuple
         holder, a, b = np.repeat(np.arange(len(w)), WINDOW)[filled], own[at][filled], values[there][filled]
         bad = np.zeros(len(w), dtype=bool)
         bad[holder[~(_usual(a, b) & _usual(b, a))]] = True
-        share = (~bad).sum() / len(wanted)
+        share = (~bad).sum() / n
         if share > best:
             best, same = float(share), bool((a == b)[~bad[holder]].all())
     return best, same
@@ -153,11 +153,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, coverage: float, text_col: str
     windows = materialize(windows.withColumnRenamed("item_id", "item"), "templates")
     common = windows.groupBy("template").agg(F.count(F.lit(1)).alias("uses"))
     per_item = Window.partitionBy("item")   # as many rows as an item has words
-    seeds = (windows.join(common, "template")
-             .withColumn("n", F.count(F.lit(1)).over(per_item))
-             .withColumn("rank", F.row_number().over(per_item.orderBy("uses", "template", "place")))
+    places = windows.join(common, "template").groupBy("item", "place").agg(
+        F.sum("uses").alias("uses"), F.collect_set("template").alias("readings"))
+    seeds = (places.withColumn("n", F.count(F.lit(1)).over(per_item))
+             .withColumn("rank", F.row_number().over(per_item.orderBy("uses", "place")))
              .where(F.col("rank") <= F.floor((1 - coverage) * F.col("n") + 1e-9) + 1)
-             .select("template", "item").distinct())
+             .select(F.explode("readings").alias("template"), "item").distinct())
     seeds = materialize(seeds, "seeds")
 
     bit = F.pmod("template", F.lit(FILTER_BITS)) + 1    # Spark numbers the positions of its bitmaps from 1
@@ -174,11 +175,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, coverage: float, text_col: str
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for first, data, offsets in tb.blocks(batch.column(1)):
-                tokens, _, _, bounds = templates(data, offsets)
+                readings, _, _, bounds = templates(data, offsets)
                 start, row = tb.starts_within(bounds, WINDOW)
                 if not len(start):
                     continue
-                found = tb.gram_hashes(tokens, WINDOW)[start].view(np.int64)
+                found = np.concatenate([tb.gram_hashes(tokens, WINDOW)[start] for tokens in readings]).view(np.int64)
+                row = np.tile(row, len(readings))
                 place = found & (FILTER_BITS - 1)
                 hit = (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
                 pairs = np.unique(np.stack([keys[first + row[hit]], found[hit]]), axis=1)

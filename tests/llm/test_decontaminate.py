@@ -29,3 +29,12 @@ def test_inconsistent_placeholders_lower_the_coverage():
     raw = lambda text: np.frombuffer(text.encode(), np.uint8)
     assert covered(raw(CHANGED), raw(ITEMS[0][1])) == (1.0, False)
     assert covered(raw(MIXED), raw(ITEMS[0][1]))[0] < 1.0
+
+
+def test_names_are_found_at_sentence_starts_and_in_any_case(spark):
+    people = "Ann has 5 apples. Ben has 7 apples. Ann gives Ben 2 of them. How many apples does Ben have now?"
+    docs = spark.createDataFrame([(1, people.replace("Ann", "Mia").replace("Ben", "Leo")), (2, ITEMS[0][1].lower()),
+                                  (3, ITEMS[0][1].upper()), (4, OTHER)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([ITEMS[0], (5, people)], "item_id bigint, text string")
+    found = sorted((r["doc_id"], r["item_id"], r["same_values"]) for r in contaminated(docs, benchmark).collect())
+    assert found == [(1, 5, False), (2, 1, True), (3, 1, True)]
