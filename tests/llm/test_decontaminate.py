@@ -38,3 +38,13 @@ def test_names_are_found_at_sentence_starts_and_in_any_case(spark):
     benchmark = spark.createDataFrame([ITEMS[0], (5, people)], "item_id bigint, text string")
     found = sorted((r["doc_id"], r["item_id"], r["same_values"]) for r in contaminated(docs, benchmark).collect())
     assert found == [(1, 5, False), (2, 1, True), (3, 1, True)]
+
+
+def test_line_breaks_do_not_matter():
+    import numpy as np
+
+    from lumahash.llm.decontaminate import covered
+    raw = lambda text: np.frombuffer(text.encode(), np.uint8)
+    item = "Which city is the capital of France?\nParis\nLondon\nRome\nBerlin"
+    assert covered(raw(" ".join(item.split())), raw(item)) == (1.0, True)
+    assert covered(raw(item.replace(" ", "\n")), raw(item)) == (1.0, True)
