@@ -44,17 +44,3 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def duckdb_query(data_dir: str, sql: str):
-    """Run ``sql`` in DuckDB over the Parquet tables of ``data_dir`` as views."""
-    import duckdb
-
-    con = duckdb.connect()
-    for name in os.listdir(data_dir):
-        if name.endswith(".parquet"):
-            con.execute("CREATE VIEW %s AS SELECT * FROM read_parquet('%s')"
-                        % (name[:-len(".parquet")], os.path.join(data_dir, name)))
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()

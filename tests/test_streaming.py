@@ -7,8 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import duckdb_query
-from helpers import same_rows
+from helpers import duckdb_query, same_rows
 from lumahash.plans import events as ev
 from lumahash.plans import sql
 from lumahash.plans.fingerprints import hash_pictures, precise_hashes
