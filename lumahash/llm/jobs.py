@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumahash.llm import quality
 from lumahash.llm.decontaminate import contaminated
+from lumahash.llm.divergence import source_divergence
 from lumahash.llm.neighbours import nearest
 from lumahash.llm.packing import pack_documents
 from lumahash.llm.setjoin import near_duplicate_classes
 from lumahash.llm.substrings import remove_repeats
+from lumahash.llm.suffixes import remove_repeated_strings
 from lumahash.llm.warc import SMALLEST_SHARED, read_records, write_archives
+from lumahash.llm.whitening import whiten
 from lumahash.runtime import materialize, scratch_path
 
 
@@ -84,3 +88,28 @@ def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     vectors = table(spark, data_dir, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur
+    elsewhere, as byte counts and a digest."""
+    docs = remove_repeated_strings(table(spark, data_dir, "documents").select("doc_id", "text"))
+    lost = F.aggregate("removed.length", F.lit(0).cast("bigint"), lambda total, length: total + length)
+    return docs.select("doc_id", "n_bytes", lost.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in the words they use."""
+    return source_divergence(table(spark, data_dir, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the table's leading components, scaled to unit variance."""
+    found = whiten(table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def divergence_sql() -> str:
+    """DuckDB SQL that states the result of :func:`audit_sources`."""
+    return resources.files(__package__).joinpath("source_divergence.sql").read_text()

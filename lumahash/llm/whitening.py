@@ -96,19 +96,20 @@ def leading_eigenvectors(product: Product, size: int, count: int, precision: flo
         residual = (mapped - ritz * values)[:, :count]
         left = np.sqrt((residual ** 2).sum(0)) / max(abs(values[0]), np.finfo(float).tiny)
         open_ = left > precision
-        stalled = 0 if left.max() < 0.5 * best else stalled + 1     # rounding may end progress just short of the goal
+        # Rounding may end progress just short of the goal.
+        stalled = stalled + 1 if best < 100 * precision and left.max() > 0.5 * best else 0
         best = min(best, left.max())
         if not open_.any() or stalled > 3:
             return values[:count], ritz[:, :count]
-        if basis.shape[1] + open_.sum() > max(4 * count, 32) and basis.shape[1] < size:
-            basis, image = ritz[:, :2 * count], mapped[:, :2 * count]
-        locked, shifts = ritz[:, :count], values[:count][open_]
-        outside = lambda v: v - locked @ (locked.T @ v)
-        wider = _minres(lambda v: outside(product(outside(v)) - shifts * outside(v)), -outside(residual[:, open_]), CORRECTION_STEPS)
         if basis.shape[1] >= size:      # nothing is left to search: products anew, free of what rounding has added up
             basis = np.linalg.qr(ritz)[0]
             image = product(basis)
             continue
+        if basis.shape[1] + open_.sum() > max(4 * count, 32):
+            basis, image = ritz[:, :2 * count], mapped[:, :2 * count]
+        locked, shifts = ritz[:, :count], values[:count][open_]
+        outside = lambda v: v - locked @ (locked.T @ v)
+        wider = _minres(lambda v: outside(product(outside(v)) - shifts * outside(v)), -outside(residual[:, open_]), CORRECTION_STEPS)
         for _ in range(2):
             wider = wider - basis @ (basis.T @ wider)
             wider /= np.maximum(np.sqrt((wider ** 2).sum(0)), np.finfo(float).tiny)

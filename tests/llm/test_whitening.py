@@ -10,7 +10,7 @@ from lumahash.llm import whitening
 def test_eigenvectors_from_products_alone(size):
     rng = np.random.default_rng(size)
     turned = np.linalg.qr(rng.normal(size=(size, size)))[0]
-    values = np.sort(rng.uniform(0, 1, size) ** 3)[::-1] * 100
+    values = np.linspace(100, 50, size)     # close together, which is the hard case
     matrix = turned * values @ turned.T
     found, vectors = whitening.leading_eigenvectors(lambda v: matrix @ v, size, 16)
     k = min(16, size)
