@@ -28,6 +28,7 @@ SCALE = 1_000_000_000   # shares are counted in parts of this
 PRIOR = 5               # added to every count
 PART_TERMS = 1 << 15    # terms in one transducer, about
 BLOCK_TERMS = 1 << 12   # terms scored together
+HELD_SOURCES = 256      # sources whose counts a stream holds at once
 
 _TERM = np.zeros(256, dtype=bool)
 _TERM[65:91] = _TERM[97:123] = _TERM[128:] = True
@@ -97,7 +98,7 @@ def _counts(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     total = vocabulary.agg(F.count(F.lit(1)).alias("terms"), F.sum("blocks").alias("uses")).first()
     parts = total["terms"] // PART_TERMS + 1
     # A part of a vocabulary is built again for so many streams that each has more words to read than terms to build.
-    streams = (total["uses"] or 0) // (4 * max(1, total["terms"])) + 1
+    streams = (total["uses"] or 0) // (16 * max(1, total["terms"])) + 1
 
     def shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,13 +140,27 @@ def _counts(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _recount(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream words through the transducer of the terms before them."""
+    """Stream words through the transducer of the terms before them, and add up their uses by source."""
     current, terms, numbers, machine = None, [], [], None
+    uses: dict[str, np.ndarray] = {}
+
+    def counted() -> pa.RecordBatch:
+        places = [np.flatnonzero(n) for n in uses.values()]
+        each = pa.array(np.repeat(np.arange(len(uses)), [len(p) for p in places]))
+        flat = lambda parts: pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64))
+        found = pa.record_batch([
+            pa.repeat(pa.scalar(current[0], pa.string()), len(each)), pa.array(list(uses), pa.string()).take(each),
+            flat([numbers[p] for p in places]), flat([n[p] for n, p in zip(uses.values(), places)])],
+            names=["lang", "source", "ordinal", "n"])
+        uses.clear()
+        return found
+
     for batch in batches:
-        found = [[], [], [], []]
         columns = [batch.column(i).to_pylist() for i in range(6)]
         for i, (lang, part, stream, source, term, ordinal) in enumerate(zip(*columns)):
             if (lang, part, stream) != current:
+                if uses:
+                    yield counted()
                 current, terms, numbers, machine = (lang, part, stream), [], [], None
             if source is None:
                 terms.append(term)
@@ -153,14 +168,16 @@ def _recount(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             if machine is None:
                 machine, numbers = Transducer(terms), np.array(numbers, dtype=np.int64)
-            words, uses = batch.column(6).slice(i, 1).flatten(), batch.column(7).slice(i, 1).flatten().to_numpy()
+            if source not in uses:
+                if len(uses) == HELD_SOURCES:
+                    yield counted()
+                uses[source] = np.zeros(len(numbers), dtype=np.int64)
+            words, n = batch.column(6).slice(i, 1).flatten(), batch.column(7).slice(i, 1).flatten().to_numpy()
             ends = np.frombuffer(words.buffers()[1], dtype=np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
             place = machine.ordinals(np.frombuffer(words.buffers()[2] or b"", dtype=np.uint8), ends[:-1], ends[1:])
-            kept = place >= 0
-            for column, values in zip(found, ([lang] * kept.sum(), [source] * kept.sum(), numbers[place[kept]] if kept.any() else [], uses[kept])):
-                column.extend(values)
-        kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
-        yield pa.record_batch([pa.array(c, kind) for c, kind in zip(found, kinds)], names=["lang", "source", "ordinal", "n"])
+            uses[source][place[place >= 0]] += n[place >= 0]    # a row has each word once
+    if uses:
+        yield counted()
 
 
 def shares(counts: np.ndarray, total: np.ndarray) -> np.ndarray:

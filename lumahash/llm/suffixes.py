@@ -31,7 +31,7 @@ from lumahash.llm.keyfilter import key_filter, may_hold
 from lumahash.runtime import materialize, prepare
 
 LENGTH = 400            # bytes in a repeated string
-BLOCK_BYTES = 1 << 22   # text handled at once; equal texts in it count once
+BLOCK_BYTES = 1 << 20   # text handled at once; equal texts in it count once
 _PLACE = np.uint64((1 << 31) - 1)
 
 
