@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumahash.operators import imaging as im
+from lumahash.operators import jpegloss
 from lumahash.operators.pixelmap import image_input, map_pixels, rgb_input
 
 HASH_SIZES = (2, 4, 6, 8, 10, 12, 15, 16)       # output sizes k offered by the size sweep
 RESOLUTIONS = (10, 20, 30, 40, 50, 60, 70, 80, 90, 100, 120, 140, 160, 180, 200, 512)  # sweep max sides
 
+QUALITIES = (95, 85, 75, 50, 25, 10)   # JPEG qualities of the recompression report
+
 
 def _check_profile(profile: str) -> None:
     if profile not in im.PROFILES:
@@ -110,6 +113,34 @@ def hash_images_multi(
     return map_pixels(std, keys, out, per_image, per_error, order)
 
 
+def hash_as_asked(df: DataFrame, asked: str, keys: Sequence[str] = ("picture_id",), image: str = "image",
+                  max_side: int = im.DEFAULT_MAX_SIDE) -> DataFrame:
+    """Of each picture only the hashes that its row asks for: ``keys..., profile, hash_size, hash_hex, error``.
+
+    ``asked`` is a column of ``array<struct<profile string, hash_size int>>``.
+    There is one row per entry; an unknown profile, or a size outside 2 to 63,
+    gives an error, as an invalid picture does.  Each profile's grid and DCT are
+    computed once, at the largest size asked for.
+    """
+    out = T.StructType([T.StructField("profile", T.StringType()), T.StructField("hash_size", T.IntegerType()),
+                        T.StructField("hash_hex", T.StringType()), T.StructField("error", T.StringType())])
+
+    def per_image(rgb, wanted):
+        sizes: dict[str, set[int]] = {}
+        for w in wanted or []:
+            if w["profile"] in im.PROFILES and 2 <= (w["hash_size"] or 0) <= 63:
+                sizes.setdefault(w["profile"], set()).add(w["hash_size"])
+        bits = {p: im.hash_bits_by_size(rgb, ks, p, max_side) for p, ks in sizes.items()}
+        found = [(w["profile"], w["hash_size"], bits.get(w["profile"], {}).get(w["hash_size"])) for w in wanted or []]
+        return [(p, k, None, "unknown_hash") if b is None else (p, k, im.bits_to_hex(b), None) for p, k, b in found]
+
+    def per_error(reason, wanted):
+        return [(w["profile"], w["hash_size"], None, reason) for w in wanted or []]
+
+    found = map_pixels(image_input(df, [*keys, asked], image), [*keys, asked], out, per_image, per_error, argument=asked)
+    return found.drop(asked)
+
+
 def hash_by_size(
     df: DataFrame,
     keys: Sequence[str] = ("picture_id",),
@@ -218,6 +249,26 @@ def edit_distances(
     return map_pixels(std, keys, out, per_image)
 
 
+def recompression_distances(df: DataFrame, keys: Sequence[str] = ("picture_id",), qualities: Sequence[int] = QUALITIES,
+                            profile: str = "precise", image: str = "image") -> DataFrame:
+    """Bits that each JPEG quality moves the hash by, per valid picture:
+    ``keys..., quality, distance, mean_error`` (the latter is the mean change of
+    a colour value)."""
+    _check_profile(profile)
+    out = T.StructType([T.StructField("quality", T.IntegerType()), T.StructField("distance", T.IntegerType()),
+                        T.StructField("mean_error", T.DoubleType())])
+
+    def per_image(rgb):
+        base, blocks, rows = im.hash_bits(rgb, profile), jpegloss.Blocks(rgb), []
+        for quality in qualities:
+            lossy = blocks.decoded(quality)
+            moved = int(np.count_nonzero(im.hash_bits(lossy, profile) != base))
+            rows.append((quality, moved, float(np.abs(lossy.astype(np.int16) - rgb).mean())))
+        return rows
+
+    return map_pixels(image_input(df, keys, image), keys, out, per_image)
+
+
 def with_profile(df: DataFrame, profile: str, hash_size: int) -> DataFrame:
     """Stamp a hash table with its profile and size, so tables of different
     kinds are never compared by mistake."""

@@ -35,3 +35,17 @@ def previous_in_group(df: DataFrame, key: str, order: Sequence[str], value: str,
                         .otherwise(F.lit(True)))
             .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out)))
             .drop("_chunk", "_first", "_carry", "_has_carry"))
+
+
+def earlier_in_group(df: DataFrame, key: str, order: Sequence[str], condition: Column, chunk: Column, out: str) -> DataFrame:
+    """Add ``out``: how many rows before each row within its key, by ``order``,
+    fulfil ``condition``.  Rows are counted inside (key, chunk) windows and the
+    sums of earlier chunks added, as in :func:`previous_in_group`."""
+    staged = df.withColumn("_chunk", chunk).withColumn("_one", condition.cast("long"))
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    within = F.sum("_one").over(earlier(Window.partitionBy(key, "_chunk").orderBy(*order)))
+    sums = staged.groupBy(key, "_chunk").agg(F.sum("_one").alias("_sum"))
+    sums = sums.select(key, "_chunk", F.sum("_sum").over(earlier(Window.partitionBy(key).orderBy("_chunk"))).alias("_before"))
+    return (staged.withColumn(out, within).join(sums, [key, "_chunk"])
+            .withColumn(out, F.coalesce(out, F.lit(0)) + F.coalesce("_before", F.lit(0)))
+            .drop("_chunk", "_one", "_before"))

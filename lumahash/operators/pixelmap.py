@@ -73,8 +73,8 @@ def _size(v) -> int:
     return 8
 
 
-PerImage = Callable[[np.ndarray], list[tuple]]
-PerError = Callable[[str], list[tuple]]
+PerImage = Callable[..., list[tuple]]
+PerError = Callable[..., list[tuple]]
 
 
 def _column(values: list, field: pa.Field) -> pa.Array:
@@ -103,13 +103,15 @@ def map_pixels(
     per_image: PerImage,
     per_error: PerError | None = None,
     order: str = "bgr",
+    argument: str | None = None,
 ) -> DataFrame:
     """Run ``per_image`` on the RGB array of every valid row of a standard input.
 
     ``per_image(rgb)`` returns a list of tuples, one per output row, matching
     ``out_fields``.  ``per_error(reason)`` does the same for invalid rows;
     without it invalid rows produce nothing.  A pixel buffer that fails inside
-    the stage is treated like an invalid row, never as a task failure.
+    the stage is treated like an invalid row, never as a task failure.  With
+    ``argument``, both get the row's value of that key column as well.
     """
     key_fields = [std.schema[k] for k in keys]
     out_schema = T.StructType(key_fields + list(out_fields.fields))
@@ -130,6 +132,7 @@ def map_pixels(
             cs = batch.column(_C).to_pylist()
             errs = batch.column(_ERR).to_pylist()
             data = batch.column(_DATA)
+            given = [()] * batch.num_rows if argument is None else [(v,) for v in batch.column(argument).to_pylist()]
             take: list[int] = []
             values: list[list] = [[] for _ in range(n_values)]
             pending = 0
@@ -139,11 +142,11 @@ def map_pixels(
                 if err is None:
                     try:
                         rgb = to_rgb(data[i].as_py(), hs[i], ws[i], cs[i], order)
-                        rows = per_image(rgb)
+                        rows = per_image(rgb, *given[i])
                     except ImageError as exc:
                         err = str(exc)
                 if err is not None:
-                    rows = per_error(err) if per_error is not None else []
+                    rows = per_error(err, *given[i]) if per_error is not None else []
                 for row in rows:
                     take.append(i)
                     for j in range(n_values):

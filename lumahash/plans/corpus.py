@@ -261,6 +261,14 @@ def robustness_by_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashing.edit_distances(pics)
 
 
+def jpeg_recompression_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the precise hash moves when pictures are saved as JPEG again:
+    per picture and quality, the bit distance and the mean change of a colour value."""
+    prepare(spark)
+    pics = read_table(spark, data_dir, "pictures").select("picture_id", "image").where(image_is_valid("image"))
+    return hashing.recompression_distances(pics)
+
+
 EXPORT_SCHEMA = T.StructType([
     T.StructField("picture_id", T.LongType()),
     T.StructField("origin", T.StringType()),
@@ -299,12 +307,15 @@ def daily_fingerprint_backfill(spark: SparkSession, data_dir: str, days=None,
     pics = pics.select("picture_id", F.to_date("ingested_at").alias("ingest_day"), "image")
     hashed = (hashing.hash_images(pics, keys=("picture_id", "ingest_day"), with_words=False)
               .select("picture_id", "hash_hex", "error", "ingest_day"))
-    if days is not None and starts:
-        # A row without picture replaces the partition of a chosen day that has no rows any more.
-        hashed = hashed.unionByName(spark.createDataFrame([(None, None, None, d) for d in starts], hashed.schema))
     path = out_path or scratch_path(spark, "daily_fingerprints")
     sinks.write_overwrite_partitions(hashed.hint("rebalance", "ingest_day"), path, "ingest_day")
-    return (spark.read.parquet(path).where("picture_id is not null")
+    if days is not None:    # a chosen day that has no rows any more keeps a partition without rows
+        present = {r[0] for r in pics.select("ingest_day").distinct().collect()}     # at most the chosen days
+        for day in set(starts) - present:
+            partition = f"{path}/ingest_day={day.isoformat()}"
+            if sinks.path_exists(spark, partition):
+                hashed.drop("ingest_day").limit(0).write.mode("overwrite").parquet(partition)
+    return (spark.read.schema(hashed.schema).parquet(path)
             .select("picture_id", "ingest_day", "hash_hex", "error"))
 
 

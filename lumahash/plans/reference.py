@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lumahash.functions import hashes as H
 from lumahash.functions.paths import strip_file_uri, trim_space
-from lumahash.functions.validity import image_reason
 from lumahash.operators import hashing, neardup
 from lumahash.operators.verify import status_counts, verify_hashes
 from lumahash.runtime import materialize, prepare, scratch_path
@@ -74,6 +73,16 @@ def _latest_by_origin(pics: DataFrame) -> DataFrame:
             .select("path", F.col("last.picture_id").alias("picture_id")))
 
 
+def _rehashed(pics: DataFrame, asked: DataFrame) -> DataFrame:
+    """Today's hashes, ``picture_id, profile, hash_size, actual, picture_error``,
+    of exactly the (picture, profile, size) combinations in ``asked``."""
+    wanted = (asked.where("picture_id is not null").groupBy("picture_id")
+              .agg(F.collect_set(F.struct("profile", "hash_size")).alias("asked")))      # a few kinds of hash per picture
+    needed = sinks.join_keyed(pics.select("picture_id", "image"), materialize(wanted, "asked_hashes"), "picture_id")
+    return materialize(hashing.hash_as_asked(needed, "asked").select(
+        "picture_id", "profile", "hash_size", F.col("hash_hex").alias("actual"), F.col("error").alias("picture_error")), "rehashed")
+
+
 def verify_golden_hashes(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Rehash the pictures a stored golden set names, with each stored row's
     own profile (null means 'fast') and size, and report match, mismatch,
@@ -84,23 +93,9 @@ def verify_golden_hashes(spark: SparkSession, data_dir: str, report_path: str |
         .withColumn("profile", F.coalesce("profile", F.lit("fast")))
     pics = read_table(spark, data_dir, "pictures")
     latest = _latest_by_origin(pics.select("picture_id", "ingested_at", "image"))
-    matched = refs.join(latest, refs["image_path"] == latest["path"], "left").drop("path")
-
-    sizes = sorted(r[0] for r in refs.where(F.col("hash_size").between(2, 63))
-                   .select("hash_size").distinct().collect())  # at most 62 sizes
-    specs = [("%s_%d" % (p, k), p, k) for p in ("precise", "fast") for k in sizes]
-    wanted = matched.where(F.col("picture_id").isNotNull()).select("picture_id")
-    needed = sinks.semi_join_keys(pics.select("picture_id", "image"), wanted, "picture_id")
-    if specs:
-        hashed = materialize(hashing.hash_images_multi(needed, ("picture_id",), specs), "golden_rehash")
-        recomputed = hashed.select("picture_id", F.col("error").alias("picture_error"),
-                                   F.map_from_arrays(F.array(*[F.lit(s[0]) for s in specs]),
-                                                     F.array(*[F.col(s[0]) for s in specs])).alias("by_spec"))
-    else:
-        recomputed = needed.select("picture_id", image_reason("image").alias("picture_error"),
-                                   F.create_map().cast("map<string,string>").alias("by_spec"))
-    joined = matched.join(recomputed, "picture_id", "left")
-    actual = joined["by_spec"][F.concat_ws("_", "profile", F.col("hash_size").cast("string"))]
+    matched = materialize(refs.join(latest, refs["image_path"] == latest["path"], "left").drop("path"), "golden_pictures")
+    joined = matched.join(_rehashed(pics, matched), ["picture_id", "profile", "hash_size"], "left")
+    actual = F.col("actual")
     same_kind = F.length(actual) == F.length(F.col("hash_hex"))
     distance = F.when(same_kind, H.hex_distance(actual, F.col("hash_hex")))
     status = (F.when(F.col("error").isNotNull() | F.col("picture_error").isNotNull(), F.lit("error"))
@@ -116,6 +111,35 @@ def verify_golden_hashes(spark: SparkSession, data_dir: str, report_path: str |
     return result
 
 
+def refreshed(refs: DataFrame, pics: DataFrame) -> DataFrame:
+    """Each key of a stored golden set (path, profile and size; a null profile
+    means 'fast') with its picture, today's hash, the stored hash and a status:
+    'kept', 'renewed', or 'lost' where today's hash cannot be made."""
+    parsed = parse_reference_hashes(refs).withColumn("profile", F.coalesce("profile", F.lit("fast")))
+    key = ["image_path", "profile", "hash_size"]
+    newest = F.max(F.when(F.col("error").isNull(), F.struct("recorded_at", "ref_id", "hash_hex")))
+    stored = parsed.groupBy(*key).agg(newest.alias("newest")).select(*key, F.col("newest.hash_hex").alias("old_hash_hex"))
+    latest = _latest_by_origin(pics).withColumnRenamed("path", "image_path")
+    named = materialize(stored.join(latest, "image_path", "left"), "golden_keys")
+    status = (F.when(F.col("hash_hex").isNull(), "lost").when(F.col("hash_hex") == F.col("old_hash_hex"), "kept").otherwise("renewed"))
+    return (named.join(_rehashed(pics, named), ["picture_id", "profile", "hash_size"], "left").withColumnRenamed("actual", "hash_hex")
+            .select(*key, "picture_id", "hash_hex", "old_hash_hex", status.alias("status")))
+
+
+def refresh_golden_set(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Renew the stored golden set with today's hasher.  The renewed set, every
+    key that is not lost, is written with the columns of ``reference_hashes``,
+    so it can take that table's place."""
+    prepare(spark)
+    result = materialize(refreshed(read_table(spark, data_dir, "reference_hashes"),
+                                   read_table(spark, data_dir, "pictures").select("picture_id", "ingested_at", "image")), "refreshed")
+    renewed = result.where("status != 'lost'").select(
+        F.xxhash64("image_path", "profile", "hash_size").alias("ref_id"), F.col("image_path").alias("image_key"),
+        F.col("hash_hex").alias("hash_value"), "profile", "hash_size", F.localtimestamp().alias("recorded_at"))
+    renewed.write.mode("overwrite").parquet(out_path or scratch_path(spark, "golden_set"))
+    return result
+
+
 def reconcile_fingerprints(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Today's precise fingerprints (latest version per path) against the
     stored current precise k = 16 set, both ways round, by path."""

@@ -90,32 +90,30 @@ def _events(spark: SparkSession, data_dir: str, source: str | None, max_files: i
 def dedupe_file_events(spark: SparkSession, data_dir: str, root: str | None = None,
                        trigger: str = "available", source: str | None = None,
                        max_files: int | None = None) -> DataFrame:
-    """Each event once, with the number of delivered copies.  Copies are
-    counted in state kept for four days of event time, then dropped."""
+    """Each event once, with the number of delivered copies.
+
+    Each micro-batch appends its events, already counted, to a table, and the
+    copies of an event are added up when the table is read.  Nothing expires, so
+    an event or a copy counts however late it arrives."""
     prepare(spark)
     root = _paths(spark, "dedupe_events", root)
-    events = _events(spark, data_dir, source, max_files).withColumn("event_ts", utc_instant("event_time"))
     cols = ["path", "picture_id", "action", "event_time", "arrival_time", "size_bytes"]
-    counted = (events.withWatermark("event_ts", LATENESS)
-               .groupBy("event_id", "event_ts")
-               .agg(F.count(F.lit(1)).alias("copies"), F.max(F.struct(*cols)).alias("row")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            _batch_dir(root + "/updates", batch_id))
+        counted = batch.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies"), F.max(F.struct(*cols)).alias("row"))
+        counted.write.mode("overwrite").parquet(_batch_dir(root + "/counted", batch_id))
 
-    writer = (counted.writeStream.outputMode("update").foreachBatch(write)
+    writer = (_events(spark, data_dir, source, max_files).writeStream.foreachBatch(write)
               .option("checkpointLocation", root + "/checkpoint"))
     running = _run(writer, trigger)
     if running is not None:
         return running
-    updates = sinks.read_parquet_or_empty(
-        spark, root + "/updates",
-        "event_id bigint, event_ts timestamp, copies bigint, row struct<path: string, picture_id: bigint, "
+    counted = sinks.read_parquet_or_empty(
+        spark, root + "/counted",
+        "event_id bigint, copies bigint, row struct<path: string, picture_id: bigint, "
         "action: string, event_time: timestamp_ntz, arrival_time: timestamp_ntz, size_bytes: bigint>, batch int")
-    latest = (updates.groupBy("event_id")
-              .agg(F.max(F.struct("batch", "row")).alias("last"), F.max("copies").alias("copies")))
-    return latest.select("event_id", *[F.col("last.row." + c).alias(c) for c in cols], "copies")
+    events = counted.groupBy("event_id").agg(F.max("row").alias("row"), F.sum("copies").alias("copies"))
+    return events.select("event_id", *[F.col("row." + c).alias(c) for c in cols], "copies")
 
 
 # --------------------------------------------------------------------------- hourly counts
