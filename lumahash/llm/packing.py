@@ -1,8 +1,8 @@
 """Packing token sequences into fixed-length training windows.
 
-Documents are cut into whole windows plus a remainder.  Remainders are shared
-out by multiway number differencing (Karmarkar and Karp): every remainder
-starts as a partition of its own with one filled window, and the two most
+Documents are cut into whole windows plus a remainder.  Remainders are cut into
+a few pieces and shared out by multiway number differencing (Karmarkar and Karp):
+every piece starts as a partition of its own with one filled window, and the two most
 uneven partitions are merged again and again, the fullest window of one with
 the emptiest of the other, until one near-equal partition is left.
 """
@@ -24,70 +24,73 @@ from lumahash.runtime import prepare
 
 WINDOW = 2048
 GROUP_WINDOWS = 64      # windows that are balanced together
+HALVED = 4              # one remainder in so many is cut by halves, down to
+SMALLEST = 8            # pieces of so many tokens, which even the windows out
+SLACK = 512             # one token in so many stays free, since windows are only nearly equal
 END_OF_TEXT = 1
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
 
 
-def difference(sizes: list[int], k: int) -> list[list[int]]:
-    """Share items out over k windows with near-equal sums; returns the item
-    numbers of each window."""
+def difference(sizes: list[int], k: int) -> np.ndarray:
+    """Share items out over k windows with near-equal sums; returns each item's window."""
     heap = []
     for item, size in enumerate(sizes):
-        sums = [size] + [0] * (k - 1)
-        heap.append((-size, item, sums, [(item,)] + [()] * (k - 1)))
+        sums, held = np.zeros(k, dtype=np.int64), np.full(k, -1)
+        sums[0], held[0] = size, item
+        heap.append((-size, item, sums, held))
     heapq.heapify(heap)
-    order = len(sizes)
+    merges, groups = [], len(sizes)      # items and merged windows are numbered in a row; -1 is nothing
     while len(heap) > 1:
         _, _, sums, held = heapq.heappop(heap)
         _, _, other, more = heapq.heappop(heap)
-        merged = sorted(((a + b, x + y) for a, b, x, y in zip(sums, reversed(other), held, reversed(more))),
-                        key=lambda window: -window[0])
-        sums, held = [s for s, _ in merged], [h for _, h in merged]
-        heapq.heappush(heap, (sums[-1] - sums[0], order, sums, held))
-        order += 1
-    return [list(h) for h in heap[0][3]] if heap else [[] for _ in range(k)]
+        sums = sums + other[::-1]
+        order = np.argsort(-sums, kind="stable")
+        merges.append((held[order], more[::-1][order]))
+        sums = sums[order]
+        heapq.heappush(heap, (int(sums[-1] - sums[0]), groups, sums, np.arange(groups, groups + k)))
+        groups += k
+    window = np.zeros(groups + 1, dtype=np.int64)
+    if heap:
+        window[heap[0][3]] = np.arange(k)
+    for held, more in reversed(merges):
+        groups -= k
+        window[held] = window[more] = window[groups:groups + k]
+    return window[:len(sizes)]
 
 
 def share_out(sizes: list[int], capacity: int = WINDOW) -> list[list[tuple[int, int, int]]]:
     """Windows of ``(item, start, length)`` that hold every item once.
 
-    There are as many windows as the total needs.  What a window holds beyond
-    its capacity is cut off and moved to windows with room; were there none,
-    it would open a new window.
+    Items are cut first: all into pieces of half a window at most, and some by
+    halves down to a few tokens.  Differencing places the large pieces first, and
+    the small ones make up for what these leave uneven.  There are as many
+    windows as the total needs, and one more whenever one would exceed its capacity.
     """
-    k = -(-sum(sizes) // capacity)
-    windows, over = [], []
-    for items in difference(sizes, k):
-        room, window = capacity, []
-        for item in sorted(items, key=lambda i: (sizes[i], i)):
-            kept = min(sizes[item], room)
-            if kept:
-                window.append((item, 0, kept))
-            if kept < sizes[item]:
-                over.append((item, kept, sizes[item] - kept))
-            room -= kept
-        windows.append(window)
-    for window in windows:
-        room = capacity - sum(length for _, _, length in window)
-        while room and over:
-            item, start, length = over.pop()
-            kept = min(length, room)
-            window.append((item, start, kept))
-            room -= kept
-            if kept < length:
-                over.append((item, start + kept, length - kept))
-    while over:
-        room, window = capacity, []
-        while room and over:
-            item, start, length = over.pop()
-            kept = min(length, room)
-            window.append((item, start, kept))
-            room -= kept
-            if kept < length:
-                over.append((item, start + kept, length - kept))
-        windows.append(window)
-    return windows
+    pieces = []
+    for item, size in enumerate(sizes):
+        start = 0
+        while start < size:
+            length = min(size - start, max(1, capacity // 2))
+            if item % HALVED == 0:
+                length = min(length, max(SMALLEST, (size - start) // 2))
+            pieces.append((item, start, length))
+            start += length
+    lengths = [length for _, _, length in pieces]
+    k = -(-sum(lengths) // capacity)
+    while True:
+        window = difference(lengths, k)
+        if not pieces or np.bincount(window, lengths).max() <= capacity:
+            break
+        k += 1
+    windows: list[list[tuple[int, int, int]]] = [[] for _ in range(k)]
+    for (item, start, length), place in zip(pieces, window.tolist()):
+        held = windows[place]
+        if held and held[-1][0] == item and held[-1][1] + held[-1][2] == start:    # neighbours stay one piece
+            held[-1] = (item, held[-1][1], held[-1][2] + length)
+        else:
+            held.append((item, start, length))
+    return [held for held in windows if held]
 
 
 class _Packer:
@@ -117,7 +120,7 @@ class _Packer:
         for start in range(0, whole, self.capacity):
             self._place(doc_id, start, ids[start:start + self.capacity], len(ids), 0)
             self.sequence += 1
-        start, full = whole, GROUP_WINDOWS * self.capacity
+        start, full = whole, GROUP_WINDOWS * (self.capacity - self.capacity // SLACK)
         while start < len(ids):
             piece = ids[start:start + full - self.tokens]
             self.waiting.append((doc_id, start, piece, len(ids)))
@@ -143,8 +146,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = WINDOW,
     Returns one row per piece: the document, where the piece starts in it and
     how long it is, a checksum of its ids (CRC-32 of unsigned little-endian
     32-bit values), the document's token count, and the sequence and offset
-    where the piece lies.  Only the last few windows of each task hold less
-    than ``capacity`` tokens.
+    where the piece lies.  Windows are nearly full, but for
+    the last few of each task.
 
     Each task packs the documents it reads, so nothing is shuffled.  Null and
     empty texts are documents of one token; null and repeated ids are returned

@@ -14,8 +14,16 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 def test_differencing_balances_and_keeps_every_item():
     sizes = [8, 7, 6, 5, 4]
     windows = packing.difference(sizes, 2)
-    assert sorted(i for w in windows for i in w) == [0, 1, 2, 3, 4]
-    assert sorted(sum(sizes[i] for i in w) for w in windows) == [14, 16]    # what the method gives for these sizes
+    assert len(windows) == 5 and sorted(np.bincount(windows, sizes)) == [14, 16]    # what the method gives for these sizes
+
+
+def test_windows_come_out_nearly_full():
+    rng = np.random.default_rng(0)
+    for _ in range(5):
+        sizes = []
+        while sum(sizes) < 64 * 2044:
+            sizes.append(min(int(rng.lognormal(6, 1)) % 2048 + 1, 64 * 2044 - sum(sizes)))
+        assert len(packing.share_out(sizes)) == 64
 
 
 def test_a_window_more_when_capacity_is_exceeded():
