@@ -23,6 +23,7 @@ from lumahash.runtime import prepare
 BUCKETS = 1 << 17
 CHAR_GRAMS = (2, 4)
 TRAINING_DOCUMENTS = 4000   # at most so many labelled documents are gathered to learn from
+TRAINING_BYTES = 1 << 15    # longest text that is learned from; texts of any length are scored
 
 
 def features(data: np.ndarray, offsets: np.ndarray, buckets: int = BUCKETS) -> tuple[np.ndarray, np.ndarray]:
@@ -102,24 +103,24 @@ def train(rows: list[tuple[np.ndarray, np.ndarray, int]], buckets: int = BUCKETS
     return SubwordModel(vectors, layer, bias)
 
 
-def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, data, offsets in tb.blocks(batch.column(0)):
-            ids, rows = features(data, offsets)
-            pairs, counts = np.unique(rows * BUCKETS + ids, return_counts=True)
-            bounds = np.searchsorted(pairs // BUCKETS, np.arange(len(offsets)))
-            lists = [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(x.astype(np.int32)))
-                     for x in (pairs % BUCKETS, counts)]
-            yield pa.record_batch([*lists, batch.column(1).slice(first, len(offsets) - 1)],
-                                  names=["ids", "counts", "label"])
+def _counted(texts: pa.Array, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """``bucket, count, label`` of each text's different features."""
+    for first, data, offsets in tb.blocks(texts):
+        ids, rows = features(data, offsets)
+        pairs, counts = np.unique(rows * BUCKETS + ids, return_counts=True)
+        ids, counts = (pairs % BUCKETS).astype(np.int32), counts.astype(np.int32)
+        bounds = np.searchsorted(pairs // BUCKETS, np.arange(len(offsets)))
+        for row, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])):
+            yield ids[start:end], counts[start:end], int(labels[first + row])
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str = "doc_id", text_col: str = "text",
-        most: int = TRAINING_DOCUMENTS) -> SubwordModel:
+        most: int = TRAINING_DOCUMENTS, longest: int = TRAINING_BYTES) -> SubwordModel:
     """Learn ``label`` (1 or 0) from labelled documents.
 
-    At most ``most`` labels are used, chosen by a hash of the id, so the data
-    gathered is bounded and the same on every run.  Rows without an id or a
+    At most ``most`` labels are used, chosen by a hash of the id, and of their
+    texts those of at most ``longest`` bytes, so the data gathered is bounded
+    and the same on every run.  Rows without an id or a
     label of 0 or 1 are left out.  Without any labelled document, every text
     scores one half.
     """
@@ -127,17 +128,15 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str
     chosen = (labels.where(F.col(label).isin(0, 1) & F.col(id_col).isNotNull())
               .groupBy(F.col(id_col).alias("id")).agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(most))
-    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-             .join(F.broadcast(chosen), "id"))   # at most `most` rows are broadcast
-    counted = texts.select("text", "label", "id").mapInArrow(
-        lambda batches: _counted(b.select([0, 1]) for b in batches), "ids array<int>, counts array<int>, label int")
-    gathered = counted.toArrow().combine_chunks()
-    ids, counts = (gathered[c].combine_chunks() if gathered.num_rows else pa.array([], pa.list_(pa.int32()))
-                   for c in ("ids", "counts"))
-    bounds = ids.offsets.to_numpy()
-    ids, counts = ids.values.to_numpy(), counts.values.to_numpy()
-    found = [(ids[b:e], counts[b:e], y) for b, e, y in zip(bounds[:-1], bounds[1:], gathered["label"].to_pylist())]
-    found.sort(key=lambda r: (len(r[0]), r[0].tobytes(), r[1].tobytes(), r[2]))   # not the order of arrival
+    texts = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+             .where(F.octet_length("text") <= longest).join(F.broadcast(chosen), "id"))   # at most `most` rows are broadcast
+    gathered = texts.select("text", "label", F.xxhash64("id", "text").alias("order")).toArrow()
+    found = []
+    if gathered.num_rows:
+        gathered = gathered.sort_by("order").combine_chunks()    # not the order of arrival
+        found = list(_counted(gathered["text"].combine_chunks(), gathered["label"].to_numpy()))
+    del gathered
+    pa.default_memory_pool().release_unused()
     if not found:
         return SubwordModel(np.zeros((BUCKETS, 1), np.float32), np.zeros((1, 2), np.float32), np.zeros(2, np.float32))
     return train(found)
