@@ -249,6 +249,19 @@ def edit_distances(
     return map_pixels(std, keys, out, per_image)
 
 
+def turned_hashes(df: DataFrame, keys: Sequence[str] = ("picture_id",), image: str = "image") -> DataFrame:
+    """Precise hashes of each valid picture as it is, mirrored left to right, and
+    both turned clockwise: ``keys..., mirrored, degrees, hash_hex``."""
+    out = T.StructType([T.StructField("mirrored", T.BooleanType()), T.StructField("degrees", T.IntegerType()),
+                        T.StructField("hash_hex", T.StringType())])
+
+    def per_image(rgb):
+        return [(mirrored, 90 * turns, im.bits_to_hex(im.hash_bits(np.ascontiguousarray(np.rot90(form, -turns)))))
+                for mirrored, form in ((False, rgb), (True, rgb[:, ::-1])) for turns in range(4)]
+
+    return map_pixels(image_input(df, keys, image), keys, out, per_image)
+
+
 def recompression_distances(df: DataFrame, keys: Sequence[str] = ("picture_id",), qualities: Sequence[int] = QUALITIES,
                             profile: str = "precise", image: str = "image") -> DataFrame:
     """Bits that each JPEG quality moves the hash by, per valid picture:

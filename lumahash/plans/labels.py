@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumahash.functions import hashes as H
-from lumahash.operators import hashing, labels as L
+from lumahash.operators import hashing, labels as L, neardup
 from lumahash.runtime import materialize, prepare, scratch_path
 from lumahash.sources.tables import read_table
 
@@ -54,6 +54,24 @@ def distance_histogram_labelled(spark: SparkSession, data_dir: str) -> DataFrame
         "n_pairs")
 
 
+def build_ground_truth(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Groups of pictures that show the same image, from chains of pairs that the
+    raters' latest labels call the same.  Pairs labelled different within a group
+    are counted, and written apart for review."""
+    prepare(spark)
+    pairs = materialize(L.latest_labels(read_table(spark, data_dir, "pair_labels")), "judged_pairs")
+    members = pairs.select(F.explode(F.array("a_id", "b_id")).alias("picture_id")).distinct()
+    groups = neardup.connected_components(members, pairs.where("same = 1")).withColumnRenamed("cluster_id", "group_id")
+    side = lambda name: groups.select(F.col("picture_id").alias(name + "_id"), F.col("group_id").alias(name + "_group"))
+    path = out_path or scratch_path(spark, "contradictions")
+    (pairs.where("same = 0").join(side("a"), "a_id").join(side("b"), "b_id").where("a_group = b_group")
+     .select("a_id", "b_id", F.col("a_group").alias("group_id")).write.mode("overwrite").parquet(path))
+    found = spark.read.parquet(path).groupBy("group_id").agg(F.count(F.lit(1)).alias("n_contradictions"))
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_members")).join(found, "group_id", "left")
+    return groups.join(sizes, "group_id").select(
+        "picture_id", "group_id", "n_members", F.coalesce("n_contradictions", F.lit(0)).alias("n_contradictions"))
+
+
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs whose raters disagree, for relabelling."""
     return L.label_conflicts(read_table(spark, data_dir, "pair_labels"))

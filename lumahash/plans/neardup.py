@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumahash.operators import neardup
+from lumahash.functions import hashes as H
+from lumahash.operators import hashing, neardup
+from lumahash.operators.skew import salted_join
 from lumahash.plans.fingerprints import precise_hashes
 from lumahash.runtime import materialize, prepare, scratch_path
 from lumahash.sources import sinks
@@ -134,3 +136,23 @@ def nearest_neighbours_within(spark: SparkSession, data_dir: str, k: int = 5, t:
     return (hashes.select("picture_id", "hash_hex").join(materialize(near, "near_hashes"), "hash_hex")
             .where("picture_id != neighbour_id").withColumn("rank", ranked("picture_id", "distance", "neighbour_id"))
             .where(F.col("rank") <= k).select("picture_id", "rank", "neighbour_id", "distance"))
+
+
+def find_turned_copies(spark: SparkSession, data_dir: str, t: int = NEAR_T) -> DataFrame:
+    """Pairs of pictures of which one is close to the other only after mirroring
+    or turning it: ``a_id < b_id``, and the form of b that comes closest to a."""
+    prepare(spark)
+    pics = read_table(spark, data_dir, "pictures").select("picture_id", "image")
+    forms = materialize(hashing.turned_hashes(pics), "turned_hashes")
+    plain = (F.col("degrees") == 0) & ~F.col("mirrored")
+    own = forms.where(plain).select(F.col("picture_id").alias("a_id"), F.col("hash_hex").alias("a_hash"))
+    turned = forms.where(~plain).select(F.col("picture_id").alias("b_id"), "mirrored", "degrees", F.col("hash_hex").alias("form_hash"))
+    turned = materialize(turned.join(own.toDF("b_id", "b_hash"), "b_id"), "turned_forms")
+    # Hashes meet as hashes, however many pictures share them.
+    as_query = lambda hashes, name: hashes.select(F.col(name), F.col(name).alias("hash_hex"), F.lit(0).alias("all")).distinct()
+    close = neardup.search_within(as_query(turned, "form_hash"), as_query(own, "a_hash"), t, ["all"], "form_hash", "a_hash")
+    best = F.min(F.struct("distance", "mirrored", "degrees")).alias("best")
+    found = (salted_join(turned, materialize(close, "close_forms"), ["form_hash"], salt_by="b_id")
+             .where(H.hex_distance("a_hash", "b_hash") > t).groupBy("a_hash", "b_id").agg(best))
+    return (salted_join(found, own, ["a_hash"], salt_by="b_id").where("a_id < b_id")
+            .select("a_id", "b_id", "best.mirrored", "best.degrees", "best.distance"))

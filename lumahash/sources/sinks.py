@@ -18,8 +18,8 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "
 
 
 def semi_join_keys(big: DataFrame, keys: DataFrame, on: str | list[str],
-                   max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Rows of ``big`` whose key appears in ``keys``.
+                   max_broadcast: int = MAX_BROADCAST_KEYS, present: bool = True) -> DataFrame:
+    """Rows of ``big`` whose key appears in ``keys`` or, without ``present``, does not.
 
     When the distinct key set is small enough it is broadcast, so ``big``
     (which may carry pixels or file bytes) is filtered where it is read and
@@ -28,9 +28,8 @@ def semi_join_keys(big: DataFrame, keys: DataFrame, on: str | list[str],
     cols = [on] if isinstance(on, str) else list(on)
     distinct = keys.select(*cols).distinct()
     n = distinct.count()
-    if n <= max_broadcast:
-        return big.join(F.broadcast(distinct), cols, "left_semi")
-    return big.join(distinct, cols, "left_semi")
+    how = "left_semi" if present else "left_anti"
+    return big.join(F.broadcast(distinct) if n <= max_broadcast else distinct, cols, how)
 
 
 def join_keyed(big: DataFrame, keyed: DataFrame, on: str | list[str],
