@@ -17,18 +17,19 @@ those are compared one by one, with one suffix standing for each settled bucket.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumahash.llm import textbytes as tb
 from lumahash.llm.keyfilter import key_filter, may_hold
-from lumahash.runtime import materialize, prepare
+from lumahash.runtime import materialize, prepare, scratch_path, temporary_tables
 
 LENGTH = 400            # bytes in a repeated string
 BLOCK_BYTES = 1 << 20   # text handled at once; equal texts in it count once
@@ -103,10 +104,17 @@ def _place(text: str, at: str) -> Column:
     return F.xxhash64(text, at)
 
 
+def _written(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """What ``build`` returns, written once; the tables made on the way are deleted."""
+    path = scratch_path(spark, name)
+    with temporary_tables(spark):
+        build().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _shared(members: DataFrame, keys: list[str], bucket: str) -> DataFrame:
     """The suffixes whose ``keys`` other suffixes have too, with their common
     ``bucket`` in place of those keys: the smallest place in it."""
-    members = materialize(members, "suffixes")
     place = _place("text_key", "at")
     buckets = (members.groupBy(*keys).agg(F.min(place).alias(bucket), F.max(place).alias("last"))
                .where(F.col(bucket) < F.col("last")).drop("last"))
@@ -225,27 +233,37 @@ def _compared(rows: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
             keep = may_hold(held.value, keys) & _different(keys)
             yield batch.filter(pa.array(keep))
 
-    def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, lists = batch.column(0).to_numpy(), batch.column(2)
-            for at, data, offsets in tb.blocks(batch.column(1), BLOCK_BYTES):
-                part = lists.slice(at, len(offsets) - 1)
-                bucket, first, n, state = (c.to_numpy() for c in part.flatten().flatten())
-                row = np.repeat(np.arange(len(part)), np.diff(part.offsets.to_numpy()))
-                start = tb.ranges(first.astype(np.int64), n.astype(np.int64))
-                row, bucket, state = (np.repeat(x, n) for x in (row, bucket, state))
-                begin = start + offsets[row]
-                yield pa.record_batch([pa.array(bucket), pa.array(tb.run_hashes(data, begin, begin + length).view(np.int64)),
-                                       pa.array(keys[at + row]), pa.array(start.astype(np.int32)), pa.array(state == _OPEN)],
-                                      names=["bucket", "string", "text_key", "at", "open"])
-
+    def strings(chosen: Broadcast | None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Every string asked for or, given a filter, the open ones in it."""
+        def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys, lists = batch.column(0).to_numpy(), batch.column(2)
+                for at, data, offsets in tb.blocks(batch.column(1), BLOCK_BYTES):
+                    part = lists.slice(at, len(offsets) - 1)
+                    bucket, first, n, state = (c.to_numpy() for c in part.flatten().flatten())
+                    row = np.repeat(np.arange(len(part)), np.diff(part.offsets.to_numpy()))
+                    if chosen is not None:
+                        row, bucket, first, n = (x[state == _OPEN] for x in (row, bucket, first, n))
+                    start = tb.ranges(first.astype(np.int64), n.astype(np.int64))
+                    row, bucket = np.repeat(row, n), np.repeat(bucket, n)
+                    begin = start + offsets[row]
+                    string = tb.run_hashes(data, begin, begin + length).view(np.int64)
+                    if chosen is not None:
+                        keep = may_hold(chosen.value, string)
+                        row, bucket, start, string = (x[keep] for x in (row, bucket, start, string))
+                    yield pa.record_batch([pa.array(bucket), pa.array(string), pa.array(keys[at + row]), pa.array(start.astype(np.int32))],
+                                          names=["bucket", "string", "text_key", "at"])
+        return hashed
+
+    schema = "bucket bigint, string bigint, text_key bigint, at int"
     texts = rows.mapInArrow(asked_texts, "text_key bigint, text string").dropDuplicates(["text_key"])
-    found = materialize(texts.join(asked, "text_key").select("text_key", "text", "pieces").mapInArrow(
-        strings, "bucket bigint, string bigint, text_key bigint, at int, open boolean"), "strings")
+    texts = materialize(texts.join(asked, "text_key").select("text_key", "text", "pieces"), "open_texts")
     place = _place("text_key", "at")
-    twice = (found.groupBy("bucket", "string").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.max("open").alias("open"))
-             .where("open and a < b").select("bucket", "string"))
-    return found.where("open").join(twice, ["bucket", "string"], "left_semi").select("text_key", F.col("at").alias("first"), F.lit(1).alias("n"))
+    twice = (texts.mapInArrow(strings(None), schema).select("bucket", "string", place.alias("place"))
+             .groupBy("bucket", "string").agg(F.min("place").alias("a"), F.max("place").alias("b")))
+    twice = materialize(twice.where("a < b").select("bucket", "string"), "strings")
+    found = texts.mapInArrow(strings(key_filter(twice, "string")), schema).join(twice, ["bucket", "string"], "left_semi")
+    return found.select("text_key", F.col("at").alias("first"), F.lit(1).alias("n"))
 
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH, text_col: str = "text") -> DataFrame:
@@ -256,10 +274,9 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, text_col: str = "tex
     prepare(docs.sparkSession)
     depths = Depths(length)
     rows = docs.select(_text_key(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    suffixes = _refined(_first_buckets(rows, depths), depths)
     columns = F.struct("at", "low", "high", "bucket", "until", F.col("stands").cast("int").alias("stands"))
-    pieces = materialize(suffixes.groupBy("text_key").agg(F.collect_list(columns).alias("suffixes"))
-                         .mapInArrow(_pieces, PIECES), "pieces")
+    pieces = _written(docs.sparkSession, "pieces", lambda: _refined(_first_buckets(rows, depths), depths).groupBy("text_key")
+                      .agg(F.collect_list(columns).alias("suffixes")).mapInArrow(_pieces, PIECES))
     settled = pieces.where(F.col("state") != _OPEN).select("text_key", "first", "n")
     return settled.unionByName(_compared(rows, pieces, length))
 
@@ -281,10 +298,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, text_col: str
     """
     prepare(docs.sparkSession)
     docs = docs.drop("kept", "n_bytes", "removed")
-    runs = repeated_strings(docs, length, text_col).groupBy("text_key").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
     copies = (docs.where(F.octet_length(text_col) >= length).groupBy(_text_key(text_col).alias("text_key"))
               .agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"))
-    known = materialize(runs.join(copies, "text_key", "full").select("text_key", "runs", "copies"), "repeated_strings")
+    known = _written(docs.sparkSession, "repeated_strings", lambda: repeated_strings(docs, length, text_col).groupBy("text_key").agg(
+        F.collect_list(F.struct("first", "n")).alias("runs")).join(copies, "text_key", "full").select("text_key", "runs", "copies"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     joined = (docs.select(row.alias("row"), _text_key(text_col).alias("text_key")).join(known, "text_key", "left")
               .select("row", F.col("runs.first").alias("first"), F.col("runs.n").alias("n"), F.col("copies").isNotNull().alias("copied")))
