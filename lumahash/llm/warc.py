@@ -13,7 +13,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
@@ -38,26 +38,37 @@ def _file_system(path: str):
     return fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", path))
 
 
-def _record(kind: str, url: str | None, digest: str, payload: bytes, date: str, first: str | None) -> bytes:
-    own = uuid.uuid5(uuid.NAMESPACE_URL, f"{kind} {url} {digest} {first}")
-    head = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{own}>", f"WARC-Date: {date}",
-            f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http; msgtype=response"]
+def _record_id(page, digest: str) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page} {digest}')}>"
+
+
+def _uri(url: str) -> str:
+    return quote(url, safe=":/?#[]@!$&'()*+,;=%~")
+
+
+def _record(page, url: str | None, digest: str, payload: bytes, date: str, first=None, first_url: str | None = None) -> bytes:
+    """A response or, if ``first`` names the page with the same payload, a revisit of it."""
+    head = [f"WARC-Type: {'response' if first is None else 'revisit'}", f"WARC-Record-ID: {_record_id(page, digest)}",
+            f"WARC-Date: {date}", f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http; msgtype=response"]
     if url is not None:
-        head.append("WARC-Target-URI: " + quote(url, safe=":/?#[]@!$&'()*+,;=%~"))
-    if kind == "revisit":
-        head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
-        if first is not None:
-            head.append("WARC-Refers-To-Target-URI: " + quote(first, safe=":/?#[]@!$&'()*+,;=%~"))
+        head.append("WARC-Target-URI: " + _uri(url))
+    if first is not None:
+        head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
+                 f"WARC-Refers-To: {_record_id(first, digest)}", f"Refers-To-Page: {quote(str(first))}"]
+        if first_url is not None:
+            head.append("WARC-Refers-To-Target-URI: " + _uri(first_url))
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
     head.append(f"Content-Length: {len(http) + len(payload)}")
     return b"WARC/1.1\r\n" + "\r\n".join(head).encode() + b"\r\n\r\n" + http + payload + b"\r\n\r\n"
 
 
-def payload_of(record: bytes) -> bytes:
-    """The HTTP body of an uncompressed record."""
+def parse_record(record: bytes) -> tuple[str, str | None, bytes | None]:
+    """An uncompressed record's type, the page it refers to, and its HTTP body (none for a revisit)."""
     head, _, rest = record.partition(b"\r\n\r\n")
-    length = int(re.search(rb"\r\nContent-Length: (\d+)", head)[1])
-    return rest[:length].partition(b"\r\n\r\n")[2]
+    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    if fields["WARC-Type"] == "revisit":
+        return "revisit", unquote(fields["Refers-To-Page"]), None
+    return fields["WARC-Type"], None, rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
@@ -79,14 +90,15 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(payload_col), F.lit("")).alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
-    shared = rows.where(F.octet_length("payload") >= SMALLEST_SHARED).select("page_id", "digest")
-    firsts = materialize(shared.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
-                         .where("n > 1").select("digest", "first"), "first-pages")
+    shared = rows.where(F.octet_length("payload") >= SMALLEST_SHARED).select("page_id", "url", "digest")
+    first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url")))
+    firsts = materialize(shared.groupBy("digest").agg(first.alias("page"), F.count(F.lit(1)).alias("n")).where("n > 1")
+                         .select("digest", F.col("page.page_id").alias("first"), F.col("page.url").alias("first_url")), "first-pages")
     revisits = materialize(shared.join(firsts, "digest").where(~F.col("page_id").eqNullSafe(F.col("first")))
-                           .distinct().select(F.col("page_id").alias("id"), F.col("digest").alias("same"), "first"), "revisits")
+                           .distinct().select(F.col("page_id").alias("id"), F.col("digest").alias("same"), "first", "first_url"), "revisits")
     decided = rows.join(revisits, F.col("page_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("same")), "left")
     decided = decided.select("page_id", "url", "first", "digest", F.octet_length("payload").cast("bigint").alias("bytes"),
-                             F.when(F.col("first").isNull(), F.col("payload")).alias("payload"))
+                             F.when(F.col("first").isNull(), F.col("payload")).alias("payload"), "first_url")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,10 +111,10 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                 system.create_dir(path.rpartition("/")[0], recursive=True)
                 out = system.open_output_stream(path, compression=None)
             offsets, lengths, kinds = [], [], []
-            for url, first, digest, payload in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3, 5))):
+            for page, url, first, digest, payload, first_url in zip(*(batch.column(i).to_pylist() for i in (0, 1, 2, 3, 5, 6))):
                 record_type = "response" if first is None else "revisit"
                 press = zlib.compressobj(4, wbits=31)
-                member = press.compress(_record(record_type, url, digest, (payload or "").encode(), date, None)) + press.flush()
+                member = press.compress(_record(page, url, digest, (payload or "").encode(), date, first, first_url)) + press.flush()
                 out.write(member)
                 offsets.append(place)
                 lengths.append(len(member))
@@ -132,8 +144,8 @@ def _requests(offsets: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, i
 def read_records(index: DataFrame) -> DataFrame:
     """The records that the given index rows name, with their payloads.
 
-    A revisit has no payload of its own (null); its digest is that of the page
-    it refers to.  An empty index gives no rows.
+    Type, reference and payload come from the records themselves.  A revisit has
+    no payload of its own (null); its digest is that of the page it refers to.  An empty index gives no rows.
     """
     prepare(index.sparkSession)
     kind = index.schema["page_id"].dataType.simpleString()
@@ -152,11 +164,12 @@ def read_records(index: DataFrame) -> DataFrame:
                     for first, last in _requests(offsets, lengths):
                         base = int(offsets[first])
                         data = source.read_at(int(offsets[last - 1] + lengths[last - 1]) - base, base)
-                        payloads = [payload_of(zlib.decompress(data[o - base:o - base + n], wbits=31)) if k == "response" else None
-                                    for o, n, k in zip(offsets[first:last].tolist(), lengths[first:last].tolist(),
-                                                       part.column(2).slice(first, last - first).to_pylist())]
-                        yield pa.record_batch([part.column(i).slice(first, last - first) for i in range(5)]
-                                              + [pa.array(payloads, pa.binary())],
+                        types, pages, payloads = zip(*(
+                            parse_record(zlib.decompress(data[o - base:o - base + n], wbits=31))
+                            for o, n in zip(offsets[first:last].tolist(), lengths[first:last].tolist())))
+                        page_id, url, digest = (part.column(i).slice(first, last - first) for i in (0, 1, 4))
+                        yield pa.record_batch([page_id, url, pa.array(types), pa.array(pages, pa.string()).cast(page_id.type),
+                                               digest, pa.array(payloads, pa.binary())],
                                               names=["page_id", "url", "record_type", "refers_to", "payload_digest", "payload"])
 
     wanted = index.select("page_id", "url", "record_type", "refers_to", "payload_digest", "file", "offset", "length")

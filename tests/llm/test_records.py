@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ def test_archives_round_trip(spark, tmp_path):
         assert r["payload"] is None if shared else bytes(r["payload"]) == html[r["page_id"]]
     text = b"".join(gzip.decompress(p.read_bytes()) for p in (tmp_path / "archive").glob("*.warc.gz"))
     assert text.count(b"WARC/1.1\r\n") == len(rows)
+    ids = re.findall(rb"WARC-Record-ID: (\S+)", text)
+    assert len(set(ids)) == len(rows) - 1      # only the repeated row repeats its id
+    assert set(re.findall(rb"WARC-Refers-To: (\S+)", text)) <= set(ids) and text.count(b"WARC-Refers-To-Target-URI: http://a/2\r\n") == 3
     assert [r["page_id"] for r in warc.read_records(index.where("page_id = 8")).collect()] == [8]
     assert warc.read_records(index.limit(0)).count() == 0
 
