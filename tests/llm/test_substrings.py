@@ -37,5 +37,24 @@ def test_repeats_within_a_text_and_across_batches(spark):
     assert got == [(i, *x) for i, x in enumerate(brute_force(texts, 35))]
 
 
+def test_frequent_phrases_with_other_surroundings_stay(spark):
+    # Made-up texts around one phrase of 34 words, which is a word too short; two of them go on alike before or after it.
+    phrase = " ".join(f"p{i}" for i in range(34))
+    texts = [f"{' '.join(f'a{i}x{j}' for j in range(20))} {phrase} {' '.join(f'b{i}x{j}' for j in range(20))}" for i in range(300)]
+    texts += [f"left {phrase} one", f"left {phrase} two", f"three {phrase} right", f"four {phrase} right", phrase, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(5)
+    got = sorted((r["doc_id"], r["text"], r["n_words"], r["n_removed"]) for r in remove_repeats(docs).collect())
+    assert got == [(i, *x) for i, x in enumerate(brute_force(texts, 35))]
+    assert sum(x[3] for x in got) == 4 * 35
+
+
+def test_other_lengths(spark):
+    texts = ["a b c d e f", "x b c d e y", "c d e f", "a b a b a b", "e f g"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(2)
+    for length, seed in ((2, 2), (3, 2), (4, 1), (4, 3)):
+        got = sorted((r["doc_id"], r["text"], r["n_words"], r["n_removed"]) for r in remove_repeats(docs, length, seed).collect())
+        assert got == [(i, *x) for i, x in enumerate(brute_force(texts, length))]
+
+
 def test_empty_table(no_docs):
     assert remove_repeats(no_docs).count() == 0
