@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import re
 import unicodedata
@@ -12,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lumahash.operators import imaging as im
-from lumahash.plans import corpus, fingerprints, labels, neardup, reference
+from lumahash.plans import corpus, events, fingerprints, labels, neardup, reference
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -514,3 +515,106 @@ def test_feature_jobs_on_real_pictures(spark, data_root):
         assert np.allclose(np.asarray(grid[pid].grid), g.ravel(), rtol=1e-12)
         assert np.allclose(np.asarray(dct[pid].coeffs), im.dct(g).ravel(), rtol=1e-9, atol=1e-6)
         assert list(bits[pid].bits) == list(im.median_bits(im.dct(g))) and bits[pid].n_ones <= 128
+
+
+def test_hash_pictures_fast(spark, data_dir):
+    pics, hashes = python_hashes(data_dir)
+    got = {r.picture_id: r for r in fingerprints.hash_pictures_fast(spark, data_dir).collect()}
+    assert set(got) == {p["picture_id"] for p in pics}
+    for pid, r in got.items():
+        assert r.hash_hex == hashes.get(pid, (None, None))[1]
+        assert (r.error is None) == (pid in hashes) and (r.profile, r.hash_size) == ("fast", 16)
+
+
+def test_repartition_by_path(spark, data_dir):
+    pics = _rows(data_dir, "pictures")
+    got = corpus.repartition_by_path(spark, data_dir).collect()
+    origin = lambda p: p["image"] and p["image"]["origin"]
+    assert Counter((r.picture_id, r.origin) for r in got) == Counter((p["picture_id"], origin(p)) for p in pics)
+    homes = defaultdict(set)
+    for r in got:
+        homes[r.origin].add(r.partition_id)
+    assert all(len(h) == 1 for h in homes.values())
+    assert set().union(*homes.values()) <= set(range(8))
+    assert len(set().union(*homes.values())) > 1
+
+
+def test_export_hashes_csv(spark, data_dir, tmp_path):
+    pics, hashes = python_hashes(data_dir)
+    out = str(tmp_path / "hashes")
+    got = Counter(tuple(r) for r in corpus.export_hashes_csv(spark, data_dir, out_path=out).collect())
+    assert got == Counter((p["picture_id"], p["image"]["origin"], hashes[p["picture_id"]][0])
+                          for p in pics if p["picture_id"] in hashes)
+    files = [f for f in os.listdir(out) if f.endswith(".csv")]
+    lines = [row for f in files for row in csv.reader(open(os.path.join(out, f), newline="", encoding="utf-8"))]
+    assert lines.count(["picture_id", "origin", "hash_hex"]) == len(files)
+    assert len(lines) == len(files) + sum(got.values())
+
+
+def test_hash_band_index(spark, data_dir):
+    _, hashes = python_hashes(data_dir)
+    got = Counter(tuple(r) for r in neardup.hash_band_index(spark, data_dir).select("picture_id", "band", "band_value").collect())
+    assert got == Counter((pid, b, int(h[8 * b:8 * b + 8], 16)) for pid, (h, _) in hashes.items() for b in range(8))
+
+
+def judged_pairs(data_dir):
+    """Latest label and both distances of every labelled pair of valid pictures."""
+    _, hashes = python_hashes(data_dir)
+    latest = {}
+    for r in _rows(data_dir, "pair_labels"):
+        pair = tuple(sorted((r["left_id"], r["right_id"])))
+        latest[pair] = max(latest.get(pair, (r["labelled_at"], r["pair_id"], r["same"])),
+                           (r["labelled_at"], r["pair_id"], r["same"]), key=lambda x: x[:2])
+    return [(same, dist(hashes[a][0], hashes[b][0]), dist(hashes[a][1], hashes[b][1]))
+            for (a, b), (_, _, same) in latest.items() if same is not None and a != b and a in hashes and b in hashes]
+
+
+def test_thresholds(spark, data_dir):
+    pairs = judged_pairs(data_dir)
+    table, best = {}, {}
+    for i, profile in enumerate(("precise", "fast"), 1):
+        for t in range(129):
+            tp, fp = (sum(1 for p in pairs if p[0] == s and p[i] <= t) for s in (1, 0))
+            fn, tn = (sum(1 for p in pairs if p[0] == s and p[i] > t) for s in (1, 0))
+            table[profile, t] = (tp, fp, fn, tn, tp / (tp + fp) if tp + fp else None, tp / (tp + fn) if tp + fn else None)
+        f1 = lambda t: 2 * table[profile, t][0] / (2 * table[profile, t][0] + table[profile, t][1] + table[profile, t][2])
+        t = max(range(129), key=lambda t: (f1(t), -t))
+        best[profile] = (t, pytest.approx(f1(t)), *map(pytest.approx, table[profile, t][4:]), len(pairs))
+    got = {(r.profile, r.threshold): tuple(r)[2:] for r in labels.accuracy_by_threshold(spark, data_dir).select(
+        "profile", "threshold", "tp", "fp", "fn", "tn", "precision", "recall").collect()}
+    assert set(got) == set(table)
+    for key, expected in table.items():
+        assert got[key][:4] == expected[:4]
+        assert got[key][4:] == tuple(None if x is None else pytest.approx(x) for x in expected[4:])
+    assert {r.profile: tuple(r)[1:] for r in labels.best_threshold(spark, data_dir).select(
+        "profile", "threshold", "f1", "precision", "recall", "n_pairs").collect()} == best
+
+
+def test_compare_hash_algorithms(spark, data_dir):
+    pairs = judged_pairs(data_dir)
+    got = {r.algorithm: r for r in labels.compare_hash_algorithms(spark, data_dir).collect()}
+    assert set(got) == {"precise", "fast", "average", "difference", "precise_mirror_aware"}
+    assert {r.n_pairs for r in got.values()} == {len(pairs)}
+    for i, name in enumerate(("precise", "fast"), 1):
+        same, other = ([p[i] for p in pairs if p[0] == s] for s in (1, 0))
+        wins = sum((a < b) + 0.5 * (a == b) for a in same for b in other)
+        assert got[name].auc == pytest.approx(wins / (len(same) * len(other)))
+        f1 = {t: 2 * sum(d <= t for d in same) / (len(same) + sum(d <= t for d in same + other)) for t in range(257)}
+        assert got[name].best_f1 == pytest.approx(max(f1.values()))
+        assert f1[got[name].best_threshold] == pytest.approx(max(f1.values()))
+
+
+def test_fingerprint_changes(spark, data_dir):
+    _, hashes = python_hashes(data_dir)
+    paths = defaultdict(set)
+    for e in _rows(data_dir, "file_events"):
+        if e["picture_id"] is not None:
+            paths[e["path"]].add((e["event_time"], e["event_id"], e["picture_id"]))
+    expected = Counter()
+    for path, found in paths.items():
+        steps = sorted(found)
+        for (_, _, old), (_, event, new) in zip(steps, steps[1:]):
+            both = old in hashes and new in hashes
+            expected[event, path, new, old, dist(hashes[old][0], hashes[new][0]) if both else None] += 1
+    got = events.fingerprint_changes(spark, data_dir).select("event_id", "path", "picture_id", "prev_picture_id", "distance")
+    assert Counter(tuple(r) for r in got.collect()) == expected
