@@ -98,8 +98,10 @@ def _counted(keys: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
     """Each different key and in how many different places it stands, 2 meaning more than one."""
     order = np.lexsort((places, keys))
     keys, places = keys[order], places[order]
-    head = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    last = np.append(head[1:], len(keys)) - 1
+    edge = np.ones(len(keys) + 1, dtype=bool)
+    edge[1:-1] = keys[1:] != keys[:-1]
+    edge = np.flatnonzero(edge)
+    head, last = edge[:-1], edge[1:] - 1
     many = places[last] != places[head]
     return pa.record_batch([pa.array(keys[head]), pa.array(np.where(many, _MANY, _ONE).astype(np.int8))], names=["match", "places"])
 

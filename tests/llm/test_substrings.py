@@ -48,6 +48,13 @@ def test_frequent_phrases_with_other_surroundings_stay(spark):
     assert sum(x[3] for x in got) == 4 * 35
 
 
+def test_texts_without_repeats_stay_whole(spark):
+    texts = [" ".join(f"t{i}x{j}" for j in range(50)) for i in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
+    got = sorted((r["doc_id"], r["text"], r["n_words"], r["n_removed"]) for r in remove_repeats(docs).collect())
+    assert got == [(i, text, 50, 0) for i, text in enumerate(texts)]
+
+
 def test_other_lengths(spark):
     texts = ["a b c d e f", "x b c d e y", "c d e f", "a b a b a b", "e f g"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(2)
