@@ -46,3 +46,21 @@ def test_walk_goes_on_until_nothing_is_left_to_visit(spark):
     chain = spark.createDataFrame([(i, [i + 1], [0.9]) for i in range(8)], "node bigint, near array<bigint>, score array<float>")
     found = neighbours.search(codes.where("node = 0"), codes, chain).first()
     assert found["near"] == list(range(9))
+
+
+def test_graph_is_good_after_few_jobs(spark):
+    rng = np.random.default_rng(3)
+    unit = rng.normal(size=(8000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    codes = spark.createDataFrame([(i, bytearray(code)) for i, code in enumerate(neighbours._pack(unit))], "node bigint, code binary")
+    spark.sparkContext.setJobGroup("graph", "neighbour graph")
+    try:
+        graph = {r["node"]: r["near"] for r in neighbours.neighbour_graph(codes).collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    alike = unit[::50] @ unit.T
+    alike[np.arange(160), np.arange(0, 8000, 50)] = -2
+    nearest = np.argsort(-alike, axis=1)[:, :5]
+    held = np.mean([len(set(graph[50 * i]) & set(n.tolist())) / 5 for i, n in enumerate(nearest)])
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("graph"))
+    assert held >= 0.9 and jobs <= 60, (held, jobs)
