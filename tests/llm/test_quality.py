@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -24,3 +25,15 @@ def test_odd_rows_and_clashing_names(spark, odd_docs, no_docs):
     assert quality.score(no_docs, model).count() == 0
     unlearned = quality.fit(odd_docs, labels.limit(0))
     assert {r["score"] for r in quality.score(odd_docs, unlearned).collect()} == {0.5}
+
+
+def test_only_the_model_reaches_the_calling_process(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    docs, labels = jobs.table(spark, folder, "documents"), jobs.table(spark, folder, "labels")
+    tracemalloc.start()
+    try:
+        model = quality.fit(docs, labels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.vectors.any() and peak < 4 * model.vectors.nbytes
