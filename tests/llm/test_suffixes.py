@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lumahash.llm.suffixes import remove_repeated_strings
+from lumahash.llm.suffixes import _shared, remove_repeated_strings
+from lumahash.operators import skew
 
 
 def brute_force(texts, length):
@@ -53,5 +54,43 @@ def test_edited_copies_periods_and_overlaps(spark, length):
     assert got == [(i, *x) for i, x in enumerate(brute_force(texts, length))]
 
 
+def test_only_strings_of_full_length_are_removed(spark):
+    # Made-up passages of over 50 words, each shared by two texts: one just too short, one just long enough.
+    rng = random.Random(3)
+    short, enough = (("".join(rng.choices("abcdefg", k=6)) + " " for _ in range(58)) for _ in range(2))
+    short, enough = "".join(short)[:399], "".join(enough)[:400]
+    texts = ["1" + short + "2", "3" + short + "4", "5" + enough + "6", "7" + enough + "8"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [(n, removed) for _, _, n, removed in sorted(found(remove_repeated_strings(docs)))] == [
+        (401, []), (401, []), (402, [(1, 400)]), (402, [(1, 400)])]
+
+
+def test_a_large_bucket_is_dealt_to_several_tasks(spark):
+    rows = 10 * skew.HOT_ROWS
+    suffixes = spark.range(rows).select(F.col("id").alias("text_key"), F.lit(0).alias("at"), F.floor(F.col("id") / rows).alias("key"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = _shared(suffixes, ["key"], "bucket")
+        tasks = [r["count"] for r in got.groupBy(F.input_file_name()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(tasks) == rows and got.select("bucket").distinct().count() == 1
+    assert max(tasks) <= rows // 2
+
+
+def test_large_buckets_give_the_same_runs(spark, monkeypatch):
+    # Made-up texts that all share one passage, with buckets split from three rows on.
+    monkeypatch.setattr(skew.counted_join, "__defaults__", (3,))
+    rng = random.Random(8)
+    line = "".join(rng.choices("abcdefgh ", k=150))
+    texts = ["".join(rng.choices("abcdefgh ", k=rng.randrange(80))) + line[rng.randrange(20):] + str(i) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(5)
+    assert sorted(found(remove_repeated_strings(docs, 40))) == [(i, *x) for i, x in enumerate(brute_force(texts, 40))]
+
+
 def test_empty_table(no_docs):
     assert remove_repeated_strings(no_docs).count() == 0
